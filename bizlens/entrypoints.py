@@ -9,8 +9,11 @@ parameters, and hand back a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bizlens.operators import breakdowns, inventory, kpi, sales
+from bizlens.operators import anomaly, breakdowns, inventory, kpi, sales, scenarios
+from bizlens.operators import forecast as fc
+from bizlens.operators import segmentation as seg
 from bizlens.sources import tables as T
 
 
@@ -179,3 +182,156 @@ def inventory_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def inventory_kpis(spark: SparkSession, root: str) -> DataFrame:
     return inventory.inventory_kpis(_stock(spark, root), _sales(spark, root))
+
+
+# What-if scenarios
+
+
+def _scenarios(spark: SparkSession, root: str) -> DataFrame:
+    return T.read(spark, root, T.SCENARIOS)
+
+
+def scenario_baseline(spark: SparkSession, root: str) -> DataFrame:
+    return scenarios.scenario_baseline(_sales(spark, root), _expenses(spark, root))
+
+
+def scenario_projection(spark: SparkSession, root: str) -> DataFrame:
+    return scenarios.scenario_projection(_sales(spark, root), _expenses(spark, root), _scenarios(spark, root))
+
+
+def scenario_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return scenarios.scenario_comparison(_sales(spark, root), _expenses(spark, root), _scenarios(spark, root))
+
+
+def scenario_effects(spark: SparkSession, root: str) -> DataFrame:
+    return scenarios.scenario_effects(_sales(spark, root), _expenses(spark, root), _scenarios(spark, root))
+
+
+def scenario_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return scenarios.scenario_alerts(_sales(spark, root), _expenses(spark, root), _scenarios(spark, root))
+
+
+# Customer segmentation
+
+
+def rfm_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return seg.rfm_metrics(_sales(spark, root))
+
+
+def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return seg.rfm_scores(_sales(spark, root))
+
+
+def rfm_standardize(spark: SparkSession, root: str) -> DataFrame:
+    return seg.rfm_standardize(seg.rfm_metrics(_sales(spark, root)))
+
+
+def rfm_histogram(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
+    return seg.rfm_histogram(seg.rfm_metrics(_sales(spark, root)), bins)
+
+
+def _standin_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Customers of the standardised features with their recency quintile
+    as stand-in cluster."""
+    s = _sales(spark, root)
+    feats = seg.rfm_features(s)
+    scores = seg.rfm_scores(s).select(F.col("customer_id").alias("_cid"), F.col("r_score").alias("cluster"))
+    return feats.join(scores, F.col("customer_id").eqNullSafe(F.col("_cid"))).drop("_cid")
+
+
+def label_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Segment labels of stand-in clusters (recency quintiles)."""
+    return seg.label_clusters(seg.cluster_centres(_standin_assignment(spark, root))).orderBy("cluster")
+
+
+def segment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Segment summary over stand-in clusters (recency quintiles)."""
+    a = _standin_assignment(spark, root)
+    labels = seg.label_clusters(seg.cluster_centres(a)).select("cluster", "segment")
+    # One row per cluster: at most five rows.
+    return seg.summarize_segments(a.join(F.broadcast(labels), "cluster"))
+
+
+def choose_k(spark: SparkSession, root: str) -> DataFrame:
+    """k chosen by the elbow rule on the stand-in (monetary NTILE) curve."""
+    feats = seg.rfm_features(_sales(spark, root))
+    curve = seg.standin_elbow_curve(feats)
+    n = feats.agg(F.count(F.lit(1)).alias("n")).scalar()
+    return seg.pick_k(curve).where(n >= 10)
+
+
+# Anomalies
+
+
+def anomalies_zscore(spark: SparkSession, root: str, source: str = "sales", key: str | None = None,
+                     threshold: float = 3.0) -> DataFrame:
+    return anomaly.anomalies_zscore(daily_series(spark, root, source, key), threshold)
+
+
+def remainder_outliers(spark: SparkSession, root: str, source: str = "sales", key: str | None = None,
+                       threshold: float = 2.0) -> DataFrame:
+    return anomaly.remainder_outliers(daily_series(spark, root, source, key), threshold)
+
+
+def anomaly_list(spark: SparkSession, root: str, source: str = "sales", key: str | None = None,
+                 threshold: float = 3.0) -> DataFrame:
+    return anomaly.anomaly_list(anomalies_zscore(spark, root, source, key, threshold))
+
+
+def anomaly_counts(spark: SparkSession, root: str, source: str = "sales", key: str | None = None,
+                   threshold: float = 3.0) -> DataFrame:
+    return anomaly.anomaly_counts(anomalies_zscore(spark, root, source, key, threshold))
+
+
+# Forecasting stages
+
+
+def monthly_series(spark: SparkSession, root: str, key: str | None = "category") -> DataFrame:
+    return fc.monthly_series(_sales(spark, root), key)
+
+
+def _values(spark: SparkSession, root: str, key="category", target="revenue") -> DataFrame:
+    return fc.series_values(fc.monthly_series(_sales(spark, root), key), target)
+
+
+def holdout_split(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue") -> DataFrame:
+    return fc.holdout_split(fc.monthly_series(_sales(spark, root), key), target)
+
+
+def lag_features(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue",
+                 max_lag: int = 6) -> DataFrame:
+    f = fc.lag_features(_values(spark, root, key, target), max_lag)
+    return f.select("series_key", "month", "y", *[f"lag_{j}" for j in range(1, max_lag + 1)],
+                    "roll_mean_3", "roll_mean_6", "trend", "month_sin", "month_cos")
+
+
+def forecast_mean(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue",
+                  horizon: int = 6) -> DataFrame:
+    return fc.forecast_mean(_values(spark, root, key, target), horizon)
+
+
+def forecast_accuracy(spark: SparkSession, root: str, key: str | None = "category",
+                      target: str = "revenue") -> DataFrame:
+    split = fc.holdout_split(fc.monthly_series(_sales(spark, root), key), target)
+    return fc.forecast_accuracy(fc.standin_predictions(split))
+
+
+def best_model(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue") -> DataFrame:
+    return fc.best_model(forecast_accuracy(spark, root, key, target))
+
+
+def forecast_timeline(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue",
+                      horizon: int = 6) -> DataFrame:
+    v = _values(spark, root, key, target)
+    return fc.forecast_timeline(v, fc.forecast_mean(v, horizon))
+
+
+def forecast_table(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue",
+                   horizon: int = 6) -> DataFrame:
+    return fc.forecast_table(forecast_timeline(spark, root, key, target, horizon))
+
+
+def forecast_insights(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue",
+                      horizon: int = 6) -> DataFrame:
+    return fc.forecast_insights(forecast_timeline(spark, root, key, target, horizon),
+                                best_model(spark, root, key, target))

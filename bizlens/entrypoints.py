@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.operators import anomaly, breakdowns, inventory, kpi, sales, scenarios
+from bizlens.operators import anomaly, breakdowns, cleaning, inventory, kpi, sales, scenarios
 from bizlens.operators import forecast as fc
 from bizlens.operators import segmentation as seg
+from bizlens.plans import ingest
+from bizlens.session import new_work_dir
+from bizlens.sources import store, uploads
 from bizlens.sources import tables as T
 
 
@@ -335,3 +338,79 @@ def forecast_insights(spark: SparkSession, root: str, key: str | None = "categor
                       horizon: int = 6) -> DataFrame:
     return fc.forecast_insights(forecast_timeline(spark, root, key, target, horizon),
                                 best_model(spark, root, key, target))
+
+
+# Uploads and cleaning
+
+
+def _upload_files(spark: SparkSession, root: str) -> DataFrame:
+    return T.read(spark, root, T.UPLOAD_FILES)
+
+
+def _upload_rows(spark: SparkSession, root: str) -> DataFrame:
+    return T.read(spark, root, T.UPLOAD_ROWS)
+
+
+def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
+    return uploads.normalize_headers(_upload_files(spark, root))
+
+
+def classify_files(spark: SparkSession, root: str) -> DataFrame:
+    return uploads.classify_files(_upload_files(spark, root)).select("file_id", "file_name", "kind")
+
+
+def parse_dates(spark: SparkSession, root: str) -> DataFrame:
+    return uploads.parse_dates(_upload_files(spark, root), _upload_rows(spark, root))
+
+
+def clean_sales(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.clean(_upload_files(spark, root), _upload_rows(spark, root), "sales")
+
+
+def clean_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.clean(_upload_files(spark, root), _upload_rows(spark, root), "inventory")
+
+
+def clean_expenses(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.clean(_upload_files(spark, root), _upload_rows(spark, root), "expenses")
+
+
+def clean_customers(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.clean(_upload_files(spark, root), _upload_rows(spark, root), "customers")
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.quality_report(_upload_files(spark, root), _upload_rows(spark, root))
+
+
+def ingest_uploads(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Ingest every upload of `root` into a store (default: a fresh folder
+    under the session's checkpoint folder) and return the file report."""
+    store_root = store_root or new_work_dir(spark, "store")
+    return ingest.ingest_uploads(spark, _upload_files(spark, root), _upload_rows(spark, root), store_root)
+
+
+def seed_if_empty(spark: SparkSession, root: str, write_root: str | None = None) -> DataFrame:
+    """First-start load of every upload (in file id order) into the store
+    at `root`, only when its four tables are empty; writes go to
+    `write_root` (default: a fresh folder under the checkpoint folder)."""
+    files = _upload_files(spark, root)
+    listed = files.select("file_id", F.col("file_id").alias("list_pos"))
+    return ingest.seed_if_empty(spark, files, _upload_rows(spark, root), root, listed,
+                                write_root or new_work_dir(spark, "seed"))
+
+
+# Table store
+
+
+def read_table_range(spark: SparkSession, root: str, table: str = T.SALES, date_col: str = "date",
+                     date_from=None, date_to=None) -> DataFrame:
+    return store.read_table_range(spark, root, table, date_col, date_from, date_to)
+
+
+def table_date_range(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return store.table_date_range(spark, root, as_of)
+
+
+def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    return store.table_counts(spark, root)

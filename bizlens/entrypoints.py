@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.operators import anomaly, breakdowns, cleaning, inventory, kpi, sales, scenarios
+from bizlens.operators import anomaly, breakdowns, cleaning, insights, inventory, kpi, sales, scenarios
 from bizlens.operators import forecast as fc
 from bizlens.operators import segmentation as seg
-from bizlens.plans import ingest
+from bizlens.plans import ingest, reports
 from bizlens.session import new_work_dir
 from bizlens.sources import store, uploads
 from bizlens.sources import tables as T
@@ -414,3 +414,33 @@ def table_date_range(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     return store.table_counts(spark, root)
+
+
+# Insights and published jobs
+
+
+def all_insights(spark: SparkSession, root: str) -> DataFrame:
+    return insights.all_insights(_sales(spark, root), _expenses(spark, root), _customers(spark, root), _stock(spark, root))
+
+
+def executive_kpi_table(spark: SparkSession, root: str) -> DataFrame:
+    return insights.executive_kpi_table(_sales(spark, root), _expenses(spark, root), _customers(spark, root),
+                                        _stock(spark, root))
+
+
+def dashboard_refresh(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return reports.dashboard_refresh(spark, root, out_root or new_work_dir(spark, "dashboard"))
+
+
+def sales_explorer(spark: SparkSession, root: str, out_root: str | None = None, date_from=None, date_to=None,
+                   categories=None, regions=None, channels=None) -> DataFrame:
+    return reports.sales_explorer(spark, root, out_root or new_work_dir(spark, "sales-page"),
+                                  date_from, date_to, categories, regions, channels)
+
+
+def executive_brief(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return reports.executive_brief(spark, root, out_root or new_work_dir(spark, "brief"))
+
+
+def report_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return reports.report_tables(spark, root, out_root or new_work_dir(spark, "report"))

@@ -18,6 +18,7 @@ from bizlens.plans import ingest, reports
 from bizlens.session import new_work_dir
 from bizlens.sources import store, uploads
 from bizlens.sources import tables as T
+from bizlens.streaming import upload_stream
 
 
 def _sales(spark: SparkSession, root: str) -> DataFrame:
@@ -444,3 +445,24 @@ def executive_brief(spark: SparkSession, root: str, out_root: str | None = None)
 
 def report_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     return reports.report_tables(spark, root, out_root or new_work_dir(spark, "report"))
+
+
+# Streaming uploads
+
+
+def ingest_uploads_stream(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
+    """Stream the uploads of `root` into a store under `work_root` (default
+    a fresh folder) and return the per-file report once all have arrived.
+    Re-running with the same `work_root` resumes from its checkpoint."""
+    work_root = work_root or new_work_dir(spark, "upload-stream")
+    upload_stream.run_upload_stream(spark, root, f"{work_root}/store", f"{work_root}/checkpoint")
+    return upload_stream.stream_report(spark, f"{work_root}/store")
+
+
+def upload_kpi_stream(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
+    """Stream the uploads of `root`, recomputing monthly revenue per region
+    from the stored sales after every batch that replaced them."""
+    work_root = work_root or new_work_dir(spark, "kpi-stream")
+    upload_stream.run_upload_stream(spark, root, f"{work_root}/store", f"{work_root}/checkpoint",
+                                    on_sales_applied=upload_stream.refresh_region_month_kpis)
+    return upload_stream.region_month_kpis(spark, f"{work_root}/store")

@@ -287,6 +287,32 @@ def anomaly_counts(spark: SparkSession, root: str, source: str = "sales", key: s
     return anomaly.anomaly_counts(anomalies_zscore(spark, root, source, key, threshold))
 
 
+def stl_decompose(spark: SparkSession, root: str, source: str = "sales", key: str | None = "region") -> DataFrame:
+    return anomaly.stl_decompose(daily_series(spark, root, source, key))
+
+
+def anomalies_stl(spark: SparkSession, root: str, source: str = "sales", key: str | None = "region",
+                  threshold: float = 2.0) -> DataFrame:
+    return anomaly.anomalies_stl(daily_series(spark, root, source, key), threshold)
+
+
+def anomalies_iforest(spark: SparkSession, root: str, source: str = "sales", key: str | None = "region",
+                      threshold: float = 0.6) -> DataFrame:
+    return anomaly.anomalies_iforest(daily_series(spark, root, source, key), threshold)
+
+
+def detect_anomalies(spark: SparkSession, root: str, key: str | None = "region") -> DataFrame:
+    """The whole anomaly job: sales and expense daily series per key (the
+    expense ledger by department), each run through all three detectors."""
+    out = None
+    for source, k in (("sales", key), ("expenses", "department")):
+        daily = daily_series(spark, root, source, k)
+        for method in ("zscore", "stl", "isolation_forest"):
+            part = anomaly.detect_anomalies(daily, method).withColumn("detector", F.lit(method))
+            out = part if out is None else out.unionByName(part)
+    return out
+
+
 # Forecasting stages
 
 

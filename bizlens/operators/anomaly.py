@@ -65,14 +65,15 @@ def anomalies_zscore(daily: DataFrame, threshold: float = 3.0) -> DataFrame:
     )
 
 
-def iqr_flags(df: DataFrame, threshold: float = 2.0, min_days: int = 14) -> DataFrame:
+def iqr_flags(df: DataFrame, threshold: float = 2.0, min_days: int = 14, fallback: str | None = None) -> DataFrame:
     """Interquartile rule on a `remainder` column per series.
 
     Flag remainders outside [q1 - t iqr, q3 + t iqr] (Spike above, Drop
     below). Critical when |remainder| > q3 + 1.5 t iqr (asymmetric by
     design), else Warning when flagged. z_score standardises the remainder.
     Series with `min_days` days or fewer fall back to z-scores of the total
-    with the same threshold.
+    with the same threshold, as do series whose boolean `fallback` column
+    is true.
     """
     w = _series_window()
     q1 = F.percentile("remainder", 0.25).over(w)
@@ -85,6 +86,8 @@ def iqr_flags(df: DataFrame, threshold: float = 2.0, min_days: int = 14) -> Data
     rz = _zscore_cols("remainder", threshold)
     tz = _zscore_cols("total", threshold)
     short = F.col("_n") <= min_days
+    if fallback is not None:
+        short = short | F.col(fallback)
     flagged = (r < lo) | (r > hi)
     d = d.withColumns({"_rz": rz, "_tz": tz})
     zf = _flags("_tz", threshold)
@@ -142,6 +145,118 @@ def anomaly_counts(flags: DataFrame) -> DataFrame:
     )
 
 
+DECOMPOSITION_SCHEMA = (
+    "source string, series_key string, date date, total double, "
+    "season double, trend double, remainder double, period int"
+)
+
+
+def _decompose_group(pdf):
+    import numpy as np
+
+    from bizlens.functions.series_models import stl
+
+    pdf = pdf.sort_values("date").reset_index(drop=True)
+    n = len(pdf)
+    period = max(2, min(7, n // 2))
+    y = pdf["total"].to_numpy(dtype=float)
+    season = trend = rem = np.full(n, np.nan)
+    if n >= 2 * period + 1 and np.all(np.isfinite(y)):
+        try:
+            season, trend, rem = stl(y, period, robust=True)
+        except (ValueError, FloatingPointError, np.linalg.LinAlgError):
+            pass
+    return pdf.assign(season=season, trend=trend, remainder=rem, period=period)[
+        ["source", "series_key", "date", "total", "season", "trend", "remainder", "period"]
+    ]
+
+
+def stl_decompose(daily: DataFrame) -> DataFrame:
+    """Robust seasonal-trend decomposition of each daily series (weekly
+    season, period max(2, min(7, n div 2)), days in date order). Series
+    too short to decompose get NULL parts. One pandas group per series: a
+    series is at most one row per day, so a group stays small."""
+    cols = daily.select(*SERIES, "date", "total")
+    return cols.groupBy(*SERIES).applyInPandas(_decompose_group, DECOMPOSITION_SCHEMA)
+
+
+def anomalies_stl(daily: DataFrame, threshold: float = 2.0) -> DataFrame:
+    """Interquartile fences on decomposition remainders per series;
+    series of 14 days or fewer (or that could not be decomposed) fall back
+    to z-scores with the same threshold."""
+    parts = stl_decompose(daily).select(*SERIES, "date", "total", "remainder")
+    failed = F.max(F.col("remainder").isNull().cast("int")).over(_series_window()) == 1
+    return iqr_flags(parts.withColumn("_failed", failed), threshold, fallback="_failed")
+
+
+def _forest_group(threshold: float, fallback_threshold: float):
+    def run(pdf):
+        import numpy as np
+
+        from bizlens.functions.series_models import isolation_scores, seed_for
+
+        pdf = pdf.sort_values("date").reset_index(drop=True)
+        feats = [c for c in ("total", "count") if pdf[c].notna().all() and pdf[c].nunique() > 1]
+        out = pdf[["source", "series_key", "date", "total"]].copy()
+        out["remainder"] = np.nan
+        if not feats or len(pdf) < 10:
+            y = pdf["total"].astype(float)
+            sd = y.std(ddof=1)
+            z = (y - y.mean()) / sd if sd and np.isfinite(sd) and sd > 0 else y * 0.0
+            t = fallback_threshold
+            out["z_score"] = z
+            out["is_anomaly"] = z.abs() > t
+            out["severity"] = np.where(z.abs() > 1.5 * t, "Critical", np.where(z.abs() > t, "Warning", "Normal"))
+            out["anomaly_type"] = np.where(z > t, "Spike", np.where(z < -t, "Drop", None))
+            out["method"] = ZSCORE
+            return out
+        X = pdf[feats].to_numpy(dtype=float)
+        score = isolation_scores(X, trees=100, sample=256, seed=seed_for(pdf["source"].iat[0], pdf["series_key"].iat[0]))
+        med = float(np.median(pdf["total"]))
+        flagged = score > threshold
+        out["z_score"] = score
+        out["is_anomaly"] = flagged
+        out["severity"] = np.where(score > 0.8, "Critical", np.where(flagged, "Warning", "Normal"))
+        out["anomaly_type"] = np.where(flagged, np.where(pdf["total"] >= med, "Spike", "Drop"), None)
+        out["method"] = IFOREST
+        return out
+
+    return run
+
+
+def anomalies_iforest(daily: DataFrame, threshold: float = 0.6, fallback_threshold: float = 3.0) -> DataFrame:
+    """Isolation-forest scores (100 trees on samples of up to 256 days) of
+    each day's non-constant numeric features (total, count) per series;
+    flag scores above `threshold` (Critical above 0.8). z_score holds the
+    score. Series with no usable feature or under 10 days fall back to
+    z-scores with `fallback_threshold`. Trees are seeded by the series key
+    so results do not depend on partitioning."""
+    if not 0 < threshold < 1:
+        raise ValueError("isolation forest threshold must lie in (0, 1)")
+    cols = daily.select(*SERIES, "date", "total", F.col("count").cast("double").alias("count"))
+    return cols.groupBy(*SERIES).applyInPandas(_forest_group(threshold, fallback_threshold), RESULT_SCHEMA)
+
+
+DEFAULT_THRESHOLDS = {"zscore": 3.0, "stl": 2.0, "isolation_forest": 0.6}
+
+
+def detect_anomalies(daily: DataFrame, method: str = "zscore", threshold: float | None = None) -> DataFrame:
+    """Dispatch on method (zscore, stl, isolation_forest; anything else
+    means zscore) with one output schema; `method` in the output names the
+    detector that actually ran for each series."""
+    if method not in DEFAULT_THRESHOLDS:
+        method = "zscore"
+    t = DEFAULT_THRESHOLDS[method] if threshold is None else threshold
+    if method == "stl":
+        return anomalies_stl(daily, t)
+    if method == "isolation_forest":
+        return anomalies_iforest(daily, t)
+    return anomalies_zscore(daily, t).select(
+        *SERIES, "date", "total", F.lit(None).cast("double").alias("remainder"),
+        "z_score", "is_anomaly", "severity", "anomaly_type", "method",
+    )
+
+
 _DAILY_SALES_CTE = """
 d AS (SELECT 'sales' AS source, CAST(NULL AS VARCHAR) AS series_key, date,
              CAST(coalesce(sum(total), 0) AS DOUBLE) AS total, count(*) AS count

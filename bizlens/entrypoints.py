@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bizlens.operators import anomaly, breakdowns, cleaning, insights, inventory, kpi, sales, scenarios
 from bizlens.operators import forecast as fc
+from bizlens.operators import forecast_models as fm
 from bizlens.operators import segmentation as seg
 from bizlens.plans import ingest, reports
 from bizlens.session import new_work_dir
@@ -243,6 +244,14 @@ def _standin_assignment(spark: SparkSession, root: str) -> DataFrame:
     return feats.join(scores, F.col("customer_id").eqNullSafe(F.col("_cid"))).drop("_cid")
 
 
+def elbow_curve(spark: SparkSession, root: str, max_k: int = 8) -> DataFrame:
+    return seg.elbow_curve(seg.rfm_features(_sales(spark, root)), max_k)
+
+
+def segment_customers(spark: SparkSession, root: str, k: int | None = None, max_k: int = 8) -> DataFrame:
+    return seg.segment_customers(seg.rfm_features(_sales(spark, root)), k, max_k)
+
+
 def label_segments(spark: SparkSession, root: str) -> DataFrame:
     """Segment labels of stand-in clusters (recency quintiles)."""
     return seg.label_clusters(seg.cluster_centres(_standin_assignment(spark, root))).orderBy("cluster")
@@ -367,6 +376,27 @@ def forecast_insights(spark: SparkSession, root: str, key: str | None = "categor
                                 best_model(spark, root, key, target))
 
 
+def forecast_arima(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue",
+                   horizon: int = 6, confidence: float = 0.95) -> DataFrame:
+    return fm.forecast_single(_values(spark, root, key, target), "ARIMA", horizon, confidence)
+
+
+def forecast_ets(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue",
+                 horizon: int = 6, confidence: float = 0.95) -> DataFrame:
+    return fm.forecast_single(_values(spark, root, key, target), "ETS", horizon, confidence)
+
+
+def forecast_gbt(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue",
+                 horizon: int = 6, confidence: float = 0.95) -> DataFrame:
+    return fm.gbt_forecasts(_values(spark, root, key, target), horizon, confidence)
+
+
+def forecast_many(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue",
+                  horizon: int = 6, confidence: float = 0.95) -> DataFrame:
+    """The whole forecast job; returns the winners' timelines."""
+    return fm.forecast_many(_values(spark, root, key, target), horizon, confidence)["timeline"]
+
+
 # Uploads and cleaning
 
 

@@ -75,7 +75,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
+    """No rows, with the table's declared schema (no columns when the table
+    has none)."""
+    return spark.createDataFrame([], SCHEMAS.get(name, T.StructType([])))
 
 
 def read(spark: SparkSession, root: str, name: str, missing_ok: bool = False) -> DataFrame:

@@ -239,41 +239,78 @@ def low_stock_count(stock: DataFrame) -> DataFrame:
 
 
 def kpi_summary(sales: DataFrame, expenses: DataFrame, customers: DataFrame, stock: DataFrame) -> DataFrame:
-    """The dashboard's headline figures in one row."""
-    ro = _revenue_orders(sales)
-    exp = expenses.agg(nsum("amount").alias("total_expenses"))
-    cust = customers.agg(F.count(F.lit(1)).alias("total_customers"))
-    growth = monthly_growth(sales).select(F.col("growth").alias("monthly_growth"))
-    clv = customer_lifetime_value(sales, customers).select(F.col("clv").alias("avg_clv"))
-    turn = inventory_turnover(sales, stock).select(F.col("turnover").alias("inventory_turnover"))
-    low = low_stock_count(stock)
-    burn = burn_rate(expenses).select("burn_rate")
-    deltas = period_delta(sales, measures=("total", "count"), periods=("month",))
-    d = deltas.agg(
-        F.max(F.when(F.col("measure") == "total", F.col("value"))).alias("revenue_delta"),
-        F.max(F.when(F.col("measure") == "total", F.col("pct"))).alias("revenue_delta_pct"),
-        F.max(F.when(F.col("measure") == "count", F.col("value"))).cast("long").alias("orders_delta"),
-        F.max(F.when(F.col("measure") == "count", F.col("pct"))).alias("orders_delta_pct"),
+    """The dashboard's headline figures in one row.
+
+    Five fused aggregates: sales totals (revenue, distinct orders and
+    customers, lines, units, mean line), the last two sales months,
+    monthly expense sums (total and burn rate from one grouping),
+    customers and stock. Definitions are those of the single KPIs.
+    """
+    s = sales.agg(
+        nsum("total").alias("revenue"),
+        F.coalesce(
+            F.countDistinct("order_id") + F.max(F.when(F.col("order_id").isNull(), 1).otherwise(0)), F.lit(0)
+        ).alias("_orders"),
+        F.count(F.lit(1)).alias("_sales_rows"),
+        F.avg("total").alias("_avg_total"),
+        nsum("quantity").alias("units_sold"),
+        (F.countDistinct("customer_id") + F.max(F.when(F.col("customer_id").isNull(), 1).otherwise(0))).alias("_buyers"),
+    )
+    monthly = (
+        sales.where(F.col("date").isNotNull())
+        .groupBy(F.trunc("date", "month").alias("month"))
+        .agg(nsum("total").alias("rev"), F.count(F.lit(1)).alias("n"))
+    )
+    last2 = monthly.orderBy(F.col("month").desc()).limit(2).agg(
+        F.max_by("rev", "month").alias("_last_rev"),
+        F.min_by("rev", "month").alias("_prev_rev"),
+        F.max_by("n", "month").alias("_last_n"),
+        F.min_by("n", "month").alias("_prev_n"),
+        F.count(F.lit(1)).alias("_months"),
+    )
+    spend = expenses.groupBy(F.trunc("date", "month").alias("month")).agg(nsum("amount").alias("spend"))
+    e = spend.agg(
+        F.coalesce(F.sum("spend"), F.lit(0.0)).alias("total_expenses"),
+        F.coalesce(F.avg(F.when(F.col("month").isNotNull(), F.col("spend"))), F.lit(0.0)).alias("burn_rate"),
     )
-    j = combine_rows(ro, exp, cust, growth, clv, turn, low, burn, d)
+    years = F.datediff("last_purchase_date", "join_date") / 365.25
+    c = customers.agg(
+        F.count(F.lit(1)).alias("total_customers"),
+        F.avg(
+            F.when(F.col("join_date").isNotNull() & F.col("last_purchase_date").isNotNull(), F.greatest(F.lit(0.1), years))
+        ).alias("_lifespan"),
+    )
+    k = stock.agg(
+        F.avg("stock_quantity").alias("avg_stock"),
+        F.count(F.lit(1)).alias("_stock_rows"),
+        F.count_if(F.col("stock_quantity") <= F.col("reorder_level")).alias("low_stock_count"),
+    )
+    j = combine_rows(s, last2, e, c, k)
     rev, ex = F.col("revenue"), F.col("total_expenses")
+    two = F.col("_months") == 2
+    prev_rev, prev_n = F.col("_prev_rev"), F.col("_prev_n")
+    freq = F.when(F.col("_buyers") > 0, F.col("_sales_rows") / F.col("_buyers"))
+    clv = (
+        F.when((F.col("_sales_rows") == 0) | (F.col("total_customers") == 0), F.lit(0.0))
+        .otherwise(F.bround(F.col("_avg_total") * freq * F.col("_lifespan"), 2))
+    )
     return j.select(
         rev.alias("total_revenue"),
         ex.alias("total_expenses"),
         (rev - ex).alias("gross_profit"),
         F.when(rev == 0, F.lit(0.0)).otherwise(100.0 * (rev - ex) / rev).alias("gross_margin"),
-        F.col("orders").cast("long").alias("total_orders"),
-        F.when(F.col("orders") > 0, rev / F.col("orders")).otherwise(F.lit(0.0)).alias("avg_order_value"),
-        "monthly_growth",
+        F.col("_orders").cast("long").alias("total_orders"),
+        F.when(F.col("_orders") > 0, rev / F.col("_orders")).otherwise(F.lit(0.0)).alias("avg_order_value"),
+        F.when(two & (prev_rev != 0), 100.0 * (F.col("_last_rev") - prev_rev) / prev_rev).otherwise(F.lit(0.0)).alias("monthly_growth"),
         F.col("total_customers").cast("long"),
-        "avg_clv",
-        "inventory_turnover",
+        clv.alias("avg_clv"),
+        _turnover_expr().alias("inventory_turnover"),
         F.col("low_stock_count").cast("long"),
         "burn_rate",
-        "revenue_delta",
-        "revenue_delta_pct",
-        "orders_delta",
-        "orders_delta_pct",
+        F.when(two, F.col("_last_rev") - prev_rev).otherwise(F.lit(0.0)).alias("revenue_delta"),
+        F.when(two & (prev_rev != 0), F.bround(100.0 * (F.col("_last_rev") - prev_rev) / prev_rev, 1)).otherwise(F.lit(0.0)).alias("revenue_delta_pct"),
+        F.when(two, F.col("_last_n") - prev_n).otherwise(F.lit(0)).cast("long").alias("orders_delta"),
+        F.when(two & (prev_n != 0), F.bround(100.0 * (F.col("_last_n") - prev_n) / prev_n, 1)).otherwise(F.lit(0.0)).alias("orders_delta_pct"),
     )
 
 
@@ -359,6 +396,49 @@ FROM (SELECT date_trunc('month', date) AS m, CAST(coalesce(sum(amount), 0) AS DO
       FROM expense_records WHERE date IS NOT NULL GROUP BY 1)
 """
 
+KPI_SUMMARY_SQL = """
+WITH s AS (SELECT CAST(coalesce(sum(total), 0) AS DOUBLE) AS rev,
+                  count(DISTINCT order_id) + max(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END) AS orders,
+                  count(*) AS n, avg(total) AS avg_total, CAST(coalesce(sum(quantity), 0) AS DOUBLE) AS units,
+                  count(DISTINCT customer_id) + max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) AS buyers
+           FROM sale_records),
+m AS (SELECT date_trunc('month', date) AS month, coalesce(sum(total), 0) AS rev, count(*) AS n
+      FROM sale_records WHERE date IS NOT NULL GROUP BY 1 ORDER BY 1 DESC LIMIT 2),
+l AS (SELECT arg_max(rev, month) AS lr, arg_min(rev, month) AS pr, arg_max(n, month) AS ln,
+             arg_min(n, month) AS pn, count(*) AS k FROM m),
+e AS (SELECT CAST(coalesce(sum(amount), 0) AS DOUBLE) AS ex FROM expense_records),
+b AS (SELECT coalesce(avg(spend), 0) AS burn FROM (SELECT date_trunc('month', date) AS mo, coalesce(sum(amount), 0) AS spend
+      FROM expense_records WHERE date IS NOT NULL GROUP BY 1)),
+c AS (SELECT count(*) AS cust,
+             avg(CASE WHEN join_date IS NOT NULL AND last_purchase_date IS NOT NULL
+                 THEN greatest(0.1, date_diff('day', join_date, last_purchase_date) / 365.25) END) AS life
+      FROM customer_records),
+k AS (SELECT avg(stock_quantity) AS avg_stock, count(*) AS rows_k,
+             count(*) FILTER (WHERE stock_quantity <= reorder_level) AS low FROM stock_records)
+SELECT rev AS total_revenue, ex AS total_expenses, rev - ex AS gross_profit,
+       CASE WHEN rev = 0 THEN 0 ELSE 100 * (rev - ex) / rev END AS gross_margin,
+       orders AS total_orders, CASE WHEN orders > 0 THEN rev / orders ELSE 0 END AS avg_order_value,
+       CASE WHEN k = 2 AND pr <> 0 THEN 100 * (lr - pr) / pr ELSE 0 END AS monthly_growth,
+       cust AS total_customers,
+       CASE WHEN n = 0 OR cust = 0 THEN 0 ELSE round_even(avg_total * (CAST(n AS DOUBLE) / buyers) * life, 2) END AS avg_clv,
+       CASE WHEN n = 0 OR rows_k = 0 THEN 0 WHEN avg_stock IS NULL THEN NULL WHEN avg_stock = 0 THEN 0
+            ELSE round_even(units / avg_stock, 2) END AS inventory_turnover,
+       low AS low_stock_count, burn AS burn_rate,
+       CASE WHEN k = 2 THEN lr - pr ELSE 0 END AS revenue_delta,
+       CASE WHEN k = 2 AND pr <> 0 THEN round_even(100 * (lr - pr) / pr, 1) ELSE 0 END AS revenue_delta_pct,
+       CASE WHEN k = 2 THEN ln - pn ELSE 0 END AS orders_delta,
+       CASE WHEN k = 2 AND pn <> 0 THEN round_even(100.0 * (ln - pn) / pn, 1) ELSE 0 END AS orders_delta_pct
+FROM s, l, e, b, c, k
+"""
+
+PERIOD_DELTA_MONTH_SQL = """
+WITH m AS (SELECT date_trunc('month', date) AS p, CAST(coalesce(sum(total), 0) AS DOUBLE) AS v
+           FROM sale_records WHERE date IS NOT NULL GROUP BY 1 ORDER BY 1 DESC LIMIT 2),
+l AS (SELECT arg_max(v, p) AS lv, arg_min(v, p) AS pv, count(*) AS k FROM m)
+SELECT 'total' AS measure, 'month' AS period, CASE WHEN k = 2 THEN lv - pv ELSE 0 END AS value,
+       CASE WHEN k = 2 AND pv <> 0 THEN round_even(100 * (lv - pv) / pv, 1) ELSE 0 END AS pct FROM l
+"""
+
 BRIEF_KPI_TABLE_SQL = """
 WITH s AS (SELECT CAST(coalesce(sum(total), 0) AS DOUBLE) AS r, count(*) AS o FROM sale_records),
      e AS (SELECT CAST(coalesce(sum(amount), 0) AS DOUBLE) AS x FROM expense_records),

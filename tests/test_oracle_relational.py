@@ -33,6 +33,7 @@ CASES = [
     (E.inventory_turnover, kpi.INVENTORY_TURNOVER_SQL, False),
     (E.burn_rate, kpi.BURN_RATE_SQL, False),
     (E.brief_kpi_table, kpi.BRIEF_KPI_TABLE_SQL, True),
+    (E.kpi_summary, kpi.KPI_SUMMARY_SQL, False),
     (E.low_stock, inventory.LOW_STOCK_SQL, False),
     (E.inventory_status, inventory.INVENTORY_STATUS_SQL, False),
     (E.inventory_attention, inventory.INVENTORY_ATTENTION_SQL, False),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.operators import anomaly, breakdowns, cleaning, insights, inventory, kpi, sales, scenarios
+from bizlens.operators import anomaly, breakdowns, cleaning, insights, inventory, kpi, sales, scenarios, search
 from bizlens.operators import forecast as fc
 from bizlens.operators import forecast_models as fm
 from bizlens.operators import segmentation as seg
@@ -473,6 +473,11 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
     return store.table_counts(spark, root)
 
 
+def search_table(spark: SparkSession, root: str, q: str = "", sort: str = "customer_id", ascending: bool = True,
+                 page_size: int = 10, page: int = 1) -> DataFrame:
+    return search.search_table(_customers(spark, root), q, sort, ascending, page_size, page)
+
+
 # Insights and published jobs
 
 

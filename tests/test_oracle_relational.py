@@ -6,7 +6,7 @@ import os
 import pytest
 
 from bizlens import entrypoints as E
-from bizlens.operators import breakdowns, inventory, kpi, sales
+from bizlens.operators import breakdowns, inventory, kpi, sales, search
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
@@ -34,6 +34,7 @@ CASES = [
     (E.burn_rate, kpi.BURN_RATE_SQL, False),
     (E.brief_kpi_table, kpi.BRIEF_KPI_TABLE_SQL, True),
     (E.kpi_summary, kpi.KPI_SUMMARY_SQL, False),
+    (E.search_table, search.SEARCH_TABLE_SQL, True),
     (E.low_stock, inventory.LOW_STOCK_SQL, False),
     (E.inventory_status, inventory.INVENTORY_STATUS_SQL, False),
     (E.inventory_attention, inventory.INVENTORY_ATTENTION_SQL, False),

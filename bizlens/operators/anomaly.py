@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizlens.operators.ranking import global_rank
-from bizlens.session import cut_lineage
+from bizlens.session import cut_lineage, ship_package
 
 SERIES = ["source", "series_key"]
 ZSCORE, STL, IFOREST = "Z-Score", "STL Decomposition", "Isolation Forest"
@@ -177,6 +177,7 @@ def stl_decompose(daily: DataFrame) -> DataFrame:
     too short to decompose get NULL parts. One pandas group per series: a
     series is at most one row per day, so a group stays small."""
     cols = daily.select(*SERIES, "date", "total")
+    ship_package(daily.sparkSession)
     return cols.groupBy(*SERIES).applyInPandas(_decompose_group, DECOMPOSITION_SCHEMA)
 
 
@@ -234,6 +235,7 @@ def anomalies_iforest(daily: DataFrame, threshold: float = 0.6, fallback_thresho
     if not 0 < threshold < 1:
         raise ValueError("isolation forest threshold must lie in (0, 1)")
     cols = daily.select(*SERIES, "date", "total", F.col("count").cast("double").alias("count"))
+    ship_package(daily.sparkSession)
     return cols.groupBy(*SERIES).applyInPandas(_forest_group(threshold, fallback_threshold), RESULT_SCHEMA)
 
 

@@ -7,8 +7,12 @@ the cluster names in `spark.checkpoint.dir`, which must be on shared storage
 
 from __future__ import annotations
 
+import hashlib
+import io
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +45,37 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` to the reliable checkpoint folder and return it."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers.
+
+    Operators that run pandas code on executors call this first. The
+    package's modules are zipped, written once per content hash to the
+    shared checkpoint folder and registered with `addPyFile`, so executors
+    fetch them from there.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_bizlens_shipped", False):
+        return
+    import bizlens
+
+    pkg_dir = os.path.dirname(os.path.abspath(bizlens.__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, names in sorted(os.walk(pkg_dir)):
+            for name in sorted(names):
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.join("bizlens", os.path.relpath(full, pkg_dir)))
+    data = buf.getvalue()
+    target = f"{checkpoint_dir(spark)}/bizlens-pyfiles/bizlens-{hashlib.sha1(data).hexdigest()[:16]}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        out.write(bytearray(data))
+        out.close()
+    sc.addPyFile(target)
+    sc._bizlens_shipped = True

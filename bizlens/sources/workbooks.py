@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.session import cut_lineage
+from bizlens.session import cut_lineage, ship_package
 from bizlens.sources import tables as TB
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
@@ -158,6 +158,7 @@ def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") ->
             "content",
         )
     )
+    ship_package(spark)
     parsed = cut_lineage(raw.mapInPandas(_decode_partition, PARSED_SCHEMA))
     files = parsed.where(F.col("row_no").isNull()).select(*[f.name for f in TB.SCHEMAS[TB.UPLOAD_FILES].fields])
     rows = parsed.where(F.col("row_no").isNotNull()).select("file_id", "row_no", "cells")

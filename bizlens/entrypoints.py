@@ -252,6 +252,11 @@ def segment_customers(spark: SparkSession, root: str, k: int | None = None, max_
     return seg.segment_customers(seg.rfm_features(_sales(spark, root)), k, max_k)
 
 
+def segment_counts(spark: SparkSession, root: str, k: int | None = None, max_k: int = 8) -> DataFrame:
+    """Customers per k-means segment, largest first."""
+    return seg.segment_counts(seg.segment_customers(seg.rfm_features(_sales(spark, root)), k, max_k))
+
+
 def label_segments(spark: SparkSession, root: str) -> DataFrame:
     """Segment labels of stand-in clusters (recency quintiles)."""
     return seg.label_clusters(seg.cluster_centres(_standin_assignment(spark, root))).orderBy("cluster")

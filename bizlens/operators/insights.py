@@ -84,6 +84,29 @@ def format_percent(x: Column) -> Column:
     return F.concat(F.format_string("%.1f", F.bround(x, 1)), F.lit("%"))
 
 
+def format_money(x: Column) -> Column:
+    """Compact money text: NULL or infinite is $0; from a million $1.2M, from
+    a thousand $1,234, else $12.34; a minus sign follows the $."""
+    finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+    a = F.abs(x)
+    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
+    body = (
+        F.when(a >= 1e6, F.concat(F.format_string("%.1f", F.bround(a / 1e6, 1)), F.lit("M")))
+        .when(a >= 1e3, F.format_number(F.bround(a, 0), 0))
+        .otherwise(F.format_number(F.bround(a, 2), 2))
+    )
+    return F.when(finite, F.concat(F.lit("$"), sign, body)).otherwise(F.lit("$0"))
+
+
+def format_delta(pct: Column) -> Column:
+    """An up, down or flat marker and the absolute percent to one place;
+    empty text for NULL."""
+    marker = F.when(pct > 0, F.lit("▲")).when(pct < 0, F.lit("▼")).otherwise(F.lit("●"))
+    return F.when(pct.isNull(), F.lit("")).otherwise(
+        F.concat(marker, F.lit(" "), F.format_string("%.1f", F.bround(F.abs(pct), 1)), F.lit("%"))
+    )
+
+
 def executive_kpi_table(sales: DataFrame, expenses: DataFrame, customers: DataFrame, stock: DataFrame) -> DataFrame:
     """The report's ten headline figures with display text; no rows when
     there are no sales."""

@@ -84,3 +84,16 @@ def test_insight_order(spark):
     kinds = [r["kind"] for r in E.all_insights(spark, root).orderBy("position").collect()]
     assert kinds[0] == "revenue" and kinds[-1] == "margin"
     assert kinds.index("top_product") < kinds.index("low_stock") if "low_stock" in kinds else True
+
+
+def test_formatters(spark):
+    from bizlens.operators.insights import format_delta, format_money
+
+    df = spark.createDataFrame([(1234567.0,), (-1234.4,), (12.345,), (None,), (float("inf"),), (0.25,)], "x double")
+    got = [(r["m"], r["d"]) for r in df.select(format_money(F.col("x")).alias("m"), format_delta(F.col("x")).alias("d")).collect()]
+    assert got[0] == ("$1.2M", "▲ 1234567.0%")
+    assert got[1] == ("$-1,234", "▼ 1234.4%")
+    assert got[2][0] == "$12.35" or got[2][0] == "$12.34"
+    assert got[3] == ("$0", "")
+    assert got[4][0] == "$0"
+    assert got[5][1] == "▲ 0.2%"

@@ -86,7 +86,8 @@ def demand_rate(sales: DataFrame) -> DataFrame:
         "units",
         "span_days",
         F.when(span > 0, F.col("units") / span).when(span.isNotNull(), F.lit(0.0)).alias("rate_alert"),
-        (F.col("units") / F.greatest(F.lit(1), span)).alias("rate_plan"),
+        # greatest() skips NULL, so the undated case is guarded explicitly.
+        F.when(span.isNotNull(), F.col("units") / F.greatest(F.lit(1), span)).alias("rate_plan"),
     )
 
 
@@ -220,7 +221,7 @@ FROM stock_records ORDER BY rank LIMIT 20
 DEMAND_RATE_SQL = """
 SELECT product, units, span_days,
        CASE WHEN span_days > 0 THEN units / span_days WHEN span_days IS NOT NULL THEN 0.0 END AS rate_alert,
-       units / greatest(1, span_days) AS rate_plan
+       CASE WHEN span_days IS NOT NULL THEN units / greatest(1, span_days) END AS rate_plan
 FROM (SELECT product, CAST(coalesce(sum(quantity), 0) AS DOUBLE) AS units,
              date_diff('day', min(date), max(date)) AS span_days
       FROM sale_records GROUP BY product)
@@ -229,7 +230,7 @@ FROM (SELECT product, CAST(coalesce(sum(quantity), 0) AS DOUBLE) AS units,
 _DEMAND_CTE = """
 d AS (SELECT product, units,
        CASE WHEN span_days > 0 THEN units / span_days WHEN span_days IS NOT NULL THEN 0.0 END AS rate_alert,
-       units / greatest(1, span_days) AS rate_plan
+       CASE WHEN span_days IS NOT NULL THEN units / greatest(1, span_days) END AS rate_plan
       FROM (SELECT product, CAST(coalesce(sum(quantity), 0) AS DOUBLE) AS units,
                    date_diff('day', min(date), max(date)) AS span_days
             FROM sale_records GROUP BY product))

@@ -110,3 +110,13 @@ def test_weeks_start_on_sunday(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, 10),), (dt.date(2024, 1, 7),), (dt.date(2024, 1, 6),)], "d date")
     got = [r["w"] for r in df.select(period_floor(F.col("d"), "week").alias("w")).collect()]
     assert got == [dt.date(2024, 1, 7), dt.date(2024, 1, 7), dt.date(2023, 12, 31)]
+
+
+def test_demand_rate_without_dates(spark):
+    # One product sold on undated lines only, one sold on a single day; made up for the test.
+    rows = [("O1", None, "U", "C", 3.0, 1.0, 3.0, "c", "r", "x"),
+            ("O2", dt.date(2024, 1, 1), "S", "C", 4.0, 1.0, 4.0, "c", "r", "x")]
+    s = spark.createDataFrame(rows, TB.SCHEMAS[TB.SALES])
+    got = {r["product"]: r for r in inventory.demand_rate(s).collect()}
+    assert got["U"]["rate_plan"] is None and got["U"]["rate_alert"] is None and got["U"]["units"] == 3.0
+    assert got["S"]["rate_alert"] == 0.0 and got["S"]["rate_plan"] == 4.0

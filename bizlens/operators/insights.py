@@ -26,10 +26,13 @@ def _row(order: float, kind: str, level: Column, detail: Column, value: Column,
     )
 
 
-def all_insights(sales: DataFrame, expenses: DataFrame, customers: DataFrame, stock: DataFrame) -> DataFrame:
+def all_insights(
+    sales: DataFrame, expenses: DataFrame, customers: DataFrame, stock: DataFrame, kpis: DataFrame | None = None
+) -> DataFrame:
     """Revenue change, growth trend, top product, inventory alerts and
-    margin health, in that order, numbered from 1."""
-    k = kpi_summary(sales, expenses, customers, stock)
+    margin health, in that order, numbered from 1. `kpis` may pass an
+    already computed `kpi_summary` row."""
+    k = kpis if kpis is not None else kpi_summary(sales, expenses, customers, stock)
     pct, delta = F.col("revenue_delta_pct"), F.col("revenue_delta")
     g = F.col("monthly_growth")
     m = F.col("gross_margin")

@@ -26,6 +26,20 @@ def _publish(df: DataFrame, out_root: str, section: str) -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
+def _publish_many(builds: list[tuple[str, Callable[[], DataFrame]]], out_root: str, threads: int = 4) -> list[int]:
+    """Publish independent sections concurrently; counts in input order.
+
+    Each section is a separate Spark job; submitting them from a few
+    threads lets the scheduler overlap their stages instead of running
+    many small jobs one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(builds)))) as pool:
+        futures = [pool.submit(lambda b=b, n=n: _publish(b(), out_root, n)) for n, b in builds]
+        return [f.result() for f in futures]
+
+
 def _cached(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -58,12 +72,15 @@ def dashboard_refresh(spark: SparkSession, store_root: str, out_root: str) -> Da
         ("top_products", lambda: sales.top_products(s, 10)),
         ("expenses", lambda: breakdowns.expenses_by_category(e)),
         ("recent", lambda: sales.recent_orders(s)),
-        ("insights", lambda: insights.all_insights(s, e, c, k)),
+        # Reuses the published KPI row instead of recomputing it.
+        ("insights", lambda: insights.all_insights(s, e, c, k, kpis=spark.read.parquet(f"{out_root.rstrip('/')}/kpis.parquet"))),
     ]
     try:
-        rows = [(i + 1, name, _publish(build(), out_root, name)) for i, (name, build) in enumerate(sections)]
+        first = _publish(sections[0][1](), out_root, sections[0][0])
+        counts = [first] + _publish_many(sections[1:], out_root)
     finally:
         _release(t)
+    rows = [(i + 1, name, n) for i, ((name, _), n) in enumerate(zip(sections, counts))]
     return _manifest(spark, rows, with_written=False)
 
 
@@ -91,10 +108,11 @@ def sales_explorer(
         ("products", lambda: sales.product_performance(f)),
     ]
     try:
-        rows = [(i + 1, name, _publish(build(), out_root, name)) for i, (name, build) in enumerate(sections)]
+        counts = _publish_many(sections, out_root)
     finally:
         f.unpersist()
         all_sales.unpersist()
+    rows = [(i + 1, name, n) for i, ((name, _), n) in enumerate(zip(sections, counts))]
     return _manifest(spark, rows, with_written=False)
 
 
@@ -105,12 +123,12 @@ def monthly_revenue(s: DataFrame) -> DataFrame:
 
 def _publish_sections(spark: SparkSession, t: dict[str, DataFrame], sections, out_root: str) -> DataFrame:
     empty = {name: df.isEmpty() for name, df in t.items()}
-    rows = []
-    for i, (name, source, build) in enumerate(sections):
-        if empty[source]:
-            rows.append((i + 1, name, False, 0))
-        else:
-            rows.append((i + 1, name, True, _publish(build(), out_root, name)))
+    todo = [(name, build) for name, source, build in sections if not empty[source]]
+    counts = dict(zip([n for n, _ in todo], _publish_many(todo, out_root)))
+    rows = [
+        (i + 1, name, name in counts, counts.get(name, 0))
+        for i, (name, _, _) in enumerate(sections)
+    ]
     return _manifest(spark, rows, with_written=True)
 
 

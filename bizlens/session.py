@@ -47,6 +47,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def run_concurrently(tasks, threads: int = 4) -> list:
+    """Run independent callables that each launch Spark jobs from a few
+    threads, so the scheduler overlaps their stages; results in order."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if not tasks:
+        return []
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tasks)))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers.
 

@@ -48,6 +48,29 @@ def _revenue_orders(sales: DataFrame) -> DataFrame:
     )
 
 
+def total_revenue(sales: DataFrame) -> DataFrame:
+    """One row: the sum of line totals (0 with no values)."""
+    return sales.agg(nsum("total").alias("total_revenue"))
+
+
+def total_expenses(expenses: DataFrame) -> DataFrame:
+    """One row: the sum of expense amounts (0 with no values)."""
+    return expenses.agg(nsum("amount").alias("total_expenses"))
+
+
+def total_orders(sales: DataFrame) -> DataFrame:
+    """One row: distinct order ids, NULL counted as one more value; the line
+    count when the table has no order_id column."""
+    if "order_id" not in sales.columns:
+        return sales.agg(F.count(F.lit(1)).alias("total_orders"))
+    return _revenue_orders(sales).select(F.col("orders").alias("total_orders"))
+
+
+def total_customers(customers: DataFrame) -> DataFrame:
+    """One row: customer rows (not distinct buyers)."""
+    return customers.agg(F.count(F.lit(1)).alias("total_customers"))
+
+
 def avg_order_value(sales: DataFrame) -> DataFrame:
     """Distinct orders, revenue and revenue per distinct order (0 if none)."""
     return _revenue_orders(sales).select(

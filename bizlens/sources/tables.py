@@ -8,8 +8,6 @@ into the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,13 +65,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any Hadoop-supported file system."""
+    fs, jpath = _fs_path(spark, path)
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file (not a folder of part files)."""
+    fs, jpath = _fs_path(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """No rows, with the table's declared schema (no columns when the table
     has none)."""
@@ -112,7 +121,3 @@ def write(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
     path = table_path(root, name)
     conform(df, name).write.mode(mode).parquet(path)
     return path
-
-
-def local_path_exists(path: str) -> bool:
-    return os.path.exists(path)

@@ -21,8 +21,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
     Reads `spark.checkpoint.dir` (or the directory set on the SparkContext).
-    Only when neither is set -- a local session such as a test -- a fresh
-    local folder is created and registered.
+    When neither is set, a local session (such as a test) gets a fresh
+    folder of its own; a cluster session must name a shared folder, since
+    executors on other machines read what is written there.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
@@ -31,6 +32,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if d:
             sc.setCheckpointDir(d)
     if not d:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         d = tempfile.mkdtemp(prefix="bizlens-ckpt-")
         sc.setCheckpointDir(d)
     return d.rstrip("/")

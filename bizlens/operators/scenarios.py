@@ -190,6 +190,64 @@ SELECT months, rev / months AS revenue, ex / months AS expenses, units / months
 """
 )
 
+_PROJECTION_CTE = (
+    _BASELINE_CTE
+    + """,
+bl AS (SELECT rev / months AS b_rev, ex / months AS b_exp, units / months AS b_units, mkt / months AS b_mkt,
+              0.4 * rev / months AS b_cogs, avg_price AS b_price FROM b),
+x AS (SELECT sc.scenario_id, bl.*, sc.marketing_change AS lv_m, sc.price_change AS lv_p, sc.demand_change AS lv_d,
+             sc.discount AS lv_s, sc.cost_change AS lv_c,
+             CASE WHEN sc.marketing_change > 0 THEN 1 + 0.3 * sc.marketing_change ELSE 1 + 0.5 * sc.marketing_change END AS lift
+      FROM scenarios sc, bl),
+y AS (SELECT *, b_units * (1 + lv_d) * (1 - 0.5 * lv_p) * lift AS p_units FROM x),
+z AS (SELECT *, p_units * b_price * (1 + lv_p) * (1 - lv_s) AS p_rev,
+             b_cogs * (1 + lv_c) * p_units / greatest(b_units, 1.0) AS p_cogs, b_mkt * (1 + lv_m) AS p_mkt FROM y),
+w AS (SELECT *, p_cogs + p_mkt + (b_exp - b_mkt - b_cogs) AS p_exp, p_rev - (p_cogs + p_mkt + (b_exp - b_mkt - b_cogs)) AS p_profit FROM z)
+"""
+)
+
+SCENARIO_COMPARISON_SQL = (
+    "WITH "
+    + _PROJECTION_CTE
+    + """,
+c AS (SELECT *, 100 * (p_rev - b_rev) / greatest(b_rev, 1.0) AS chg FROM w)
+SELECT scenario_id, 'Revenue' AS metric, b_rev AS baseline, p_rev AS projected, chg AS revenue_change_pct FROM c
+UNION ALL SELECT scenario_id, 'Expenses', b_exp, p_exp, chg FROM c
+UNION ALL SELECT scenario_id, 'Profit', b_rev - b_exp, p_profit, chg FROM c
+"""
+)
+
+SCENARIO_EFFECTS_SQL = (
+    "WITH "
+    + _PROJECTION_CTE
+    + """
+SELECT scenario_id, 1 AS position, 'Baseline Profit' AS factor, 'total' AS kind, b_rev - b_exp AS value FROM w
+UNION ALL SELECT scenario_id, 2, 'Price Effect', 'delta', 0.8 * p_rev * lv_p FROM w
+UNION ALL SELECT scenario_id, 3, 'Demand Effect', 'delta', 0.3 * p_rev * lv_d FROM w
+UNION ALL SELECT scenario_id, 4, 'Marketing Effect', 'delta', -0.7 * b_mkt * lv_m FROM w
+UNION ALL SELECT scenario_id, 5, 'Discount Effect', 'delta', -p_rev * lv_s FROM w
+UNION ALL SELECT scenario_id, 6, 'Cost Effect', 'delta', -b_cogs * lv_c FROM w
+UNION ALL SELECT scenario_id, 7, 'Projected Profit', 'total', p_profit FROM w
+"""
+)
+
+SCENARIO_ALERTS_SQL = (
+    "WITH "
+    + _PROJECTION_CTE
+    + """,
+p AS (SELECT scenario_id, b_rev - b_exp AS base, 100 * (p_rev - b_rev) / greatest(b_rev, 1.0) AS rev_pct,
+             100 * (p_profit - (b_rev - b_exp)) / greatest(abs(b_rev - b_exp), 1.0) AS profit_pct, p_profit, lv_s FROM w),
+a AS (SELECT scenario_id, 1 AS o, 'revenue' AS alert, CASE WHEN rev_pct > 0 THEN 'success' ELSE 'danger' END AS level,
+             rev_pct AS pct FROM p WHERE abs(rev_pct) > 1
+      UNION ALL SELECT scenario_id, 2, 'profit', CASE WHEN profit_pct > 0 THEN 'success' ELSE 'danger' END, profit_pct
+             FROM p WHERE abs(profit_pct) > 1
+      UNION ALL SELECT scenario_id, 3, 'loss', 'danger', NULL FROM p WHERE p_profit < 0 AND base >= 0
+      UNION ALL SELECT scenario_id, 4, 'discount', 'warning', 100 * lv_s FROM p WHERE lv_s > 0.2)
+SELECT scenario_id, CAST(row_number() OVER (PARTITION BY scenario_id ORDER BY o) AS INTEGER) AS position,
+       alert, level, pct FROM a
+"""
+)
+
 SCENARIO_PROJECTION_SQL = (
     "WITH "
     + _BASELINE_CTE

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.exprs import nsum
+from bizlens.functions.joins import null_safe_join
 
 MIN_MONTHS = 6
 TARGETS = ("revenue", "units", "orders")
@@ -115,7 +116,7 @@ def standin_predictions(split: DataFrame) -> DataFrame:
     )
     test = split.where(F.col("part") == "test")
     # One row per series: the per-series aggregate.
-    j = test.join(train, "series_key")
+    j = null_safe_join(test, train, ["series_key"])
     return j.select(
         "series_key", "month", F.col("y").alias("actual"),
         F.inline(F.array(
@@ -201,7 +202,7 @@ def forecast_insights(timeline: DataFrame, best: DataFrame) -> DataFrame:
         F.min_by("predicted", "date").alias("first_forecast"),
         F.max_by("predicted", "date").alias("last_forecast"),
     )
-    j = hist.join(fut, "series_key").join(best.select("series_key", "mape"), "series_key", "left")
+    j = null_safe_join(null_safe_join(hist, fut, ["series_key"]), best.select("series_key", "mape"), ["series_key"], "left")
     la, ff, lf = F.col("last_actual"), F.col("first_forecast"), F.col("last_forecast")
     return j.select(
         "series_key", "last_actual", "first_forecast", "last_forecast",
@@ -273,9 +274,11 @@ _ACCURACY_CTE = (
 sp AS (SELECT *, CASE WHEN position > n - greatest(2, CAST(round_even(0.2 * n, 0) AS INTEGER)) THEN 'test' ELSE 'train' END AS part
        FROM v WHERE n >= 6),
 tr AS (SELECT series_key, avg(y) AS mean_p, arg_max(y, position) AS naive_p FROM sp WHERE part = 'train' GROUP BY 1),
-pr AS (SELECT sp.series_key, y AS a, 'MEAN' AS model, mean_p AS p FROM sp JOIN tr USING (series_key) WHERE part = 'test'
+pr AS (SELECT sp.series_key, y AS a, 'MEAN' AS model, mean_p AS p
+       FROM sp JOIN tr ON sp.series_key IS NOT DISTINCT FROM tr.series_key WHERE part = 'test'
        UNION ALL
-       SELECT sp.series_key, y, 'NAIVE', naive_p FROM sp JOIN tr USING (series_key) WHERE part = 'test'),
+       SELECT sp.series_key, y, 'NAIVE', naive_p
+       FROM sp JOIN tr ON sp.series_key IS NOT DISTINCT FROM tr.series_key WHERE part = 'test'),
 acc AS (SELECT series_key, model,
                coalesce(100 * avg(CASE WHEN a <> 0 THEN abs((a - p) / a) END), 999) AS mape,
                sqrt(avg((a - p) * (a - p))) AS rmse, avg(abs(a - p)) AS mae
@@ -308,6 +311,24 @@ FROM s, range(1, 7) r(step)
 """
 )
 
+FORECAST_INSIGHTS_SQL = (
+    "WITH "
+    + _ACCURACY_CTE
+    + """,
+bm AS (SELECT series_key, model, mape FROM (
+         SELECT *, row_number() OVER (PARTITION BY series_key ORDER BY mape, rmse,
+                   CASE model WHEN 'MEAN' THEN 0 ELSE 1 END) AS rn FROM acc) WHERE rn = 1),
+s AS (SELECT series_key, max(month) AS last, avg(y) AS mu, arg_max(y, month) AS last_actual FROM v WHERE n >= 6 GROUP BY 1)
+SELECT s.series_key, last_actual, mu AS first_forecast, mu AS last_forecast,
+       CASE WHEN mu > last_actual THEN 'increase' ELSE 'decrease' END AS short_dir,
+       CASE WHEN last_actual = 0 THEN NULL ELSE 100 * abs(mu - last_actual) / abs(last_actual) END AS short_pct,
+       'downward' AS overall_dir,
+       CASE WHEN mu = 0 THEN NULL ELSE 0.0 END AS overall_pct,
+       bm.mape
+FROM s LEFT JOIN bm ON s.series_key IS NOT DISTINCT FROM bm.series_key
+"""
+)
+
 FORECAST_TABLE_SQL = (
     "WITH "
     + _SERIES_CTE

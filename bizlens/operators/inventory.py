@@ -263,6 +263,22 @@ WHERE s.stock_quantity <= s.reorder_level
 """
 )
 
+INVENTORY_ALERTS_SQL = (
+    "WITH risk AS ("
+    + STOCKOUT_RISK_SQL
+    + """),
+low AS (SELECT * FROM stock_records WHERE stock_quantity <= reorder_level),
+s1 AS (SELECT 0 AS o, 'low_stock' AS kind, 'warning' AS level,
+              list_slice(list(product ORDER BY product ASC NULLS LAST), 1, 3) AS products,
+              count(*) AS count, greatest(count(*) - 3, 0) AS more
+       FROM low HAVING count(*) > 0),
+s2 AS (SELECT rank AS o, 'stockout' AS kind, 'danger' AS level, [product] AS products,
+              days_left AS count, CAST(0 AS BIGINT) AS more FROM risk)
+SELECT CAST(row_number() OVER (ORDER BY o) AS INTEGER) AS position, kind, level, products, count, more
+FROM (SELECT * FROM s1 UNION ALL SELECT * FROM s2) ORDER BY position
+"""
+)
+
 INVENTORY_KPIS_SQL = """
 WITH k AS (SELECT count(*) AS products,
                   count(*) FILTER (WHERE stock_quantity <= reorder_level) AS low_stock,

@@ -454,6 +454,30 @@ SELECT rev AS total_revenue, ex AS total_expenses, rev - ex AS gross_profit,
 FROM s, l, e, b, c, k
 """
 
+PERIOD_DELTA_SQL = """
+WITH d AS (SELECT date, CAST(coalesce(sum(total), 0) AS DOUBLE) AS total,
+                  CAST(coalesce(sum(quantity), 0) AS DOUBLE) AS quantity, count(*) AS cnt
+           FROM sale_records WHERE date IS NOT NULL GROUP BY date),
+p AS (SELECT 'day' AS period, date AS p, total, quantity, cnt FROM d
+      UNION ALL SELECT 'week', CAST(date - CAST(dayofweek(date) AS INTEGER) AS DATE), total, quantity, cnt FROM d
+      UNION ALL SELECT 'month', CAST(date_trunc('month', date) AS DATE), total, quantity, cnt FROM d
+      UNION ALL SELECT 'quarter', CAST(date_trunc('quarter', date) AS DATE), total, quantity, cnt FROM d
+      UNION ALL SELECT 'year', CAST(date_trunc('year', date) AS DATE), total, quantity, cnt FROM d),
+g AS (SELECT period, p, sum(total) AS total, sum(quantity) AS quantity, CAST(sum(cnt) AS DOUBLE) AS cnt FROM p GROUP BY 1, 2),
+l AS (SELECT 'total' AS measure, period, p, total AS v FROM g
+      UNION ALL SELECT 'quantity', period, p, quantity FROM g
+      UNION ALL SELECT 'count', period, p, cnt FROM g),
+r AS (SELECT *, row_number() OVER (PARTITION BY measure, period ORDER BY p DESC) AS rn FROM l),
+t AS (SELECT measure, period, max(CASE WHEN rn = 1 THEN v END) AS lv, max(CASE WHEN rn = 2 THEN v END) AS pv,
+             count(*) AS k FROM r WHERE rn <= 2 GROUP BY 1, 2),
+grid AS (SELECT measure, period FROM (VALUES ('total'), ('quantity'), ('count')) m(measure),
+                (VALUES ('day'), ('week'), ('month'), ('quarter'), ('year')) q(period))
+SELECT grid.measure, grid.period,
+       CASE WHEN k = 2 THEN lv - pv ELSE 0.0 END AS value,
+       CASE WHEN k = 2 AND pv <> 0 THEN round_even(100 * (lv - pv) / pv, 1) ELSE 0.0 END AS pct
+FROM grid LEFT JOIN t ON grid.measure = t.measure AND grid.period = t.period
+"""
+
 PERIOD_DELTA_MONTH_SQL = """
 WITH m AS (SELECT date_trunc('month', date) AS p, CAST(coalesce(sum(total), 0) AS DOUBLE) AS v
            FROM sale_records WHERE date IS NOT NULL GROUP BY 1 ORDER BY 1 DESC LIMIT 2),

@@ -32,7 +32,9 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
-    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return [_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v)]
+    if hasattr(v, "item"):
         try:
             return _norm(v.item())
         except (ValueError, AttributeError):

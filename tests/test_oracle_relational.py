@@ -34,6 +34,8 @@ CASES = [
     (E.burn_rate, kpi.BURN_RATE_SQL, False),
     (E.brief_kpi_table, kpi.BRIEF_KPI_TABLE_SQL, True),
     (E.kpi_summary, kpi.KPI_SUMMARY_SQL, False),
+    (E.period_delta, kpi.PERIOD_DELTA_SQL, False),
+    (E.inventory_alerts, inventory.INVENTORY_ALERTS_SQL, True),
     (E.search_table, search.SEARCH_TABLE_SQL, True),
     (E.low_stock, inventory.LOW_STOCK_SQL, False),
     (E.inventory_status, inventory.INVENTORY_STATUS_SQL, False),

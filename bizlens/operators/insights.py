@@ -110,6 +110,50 @@ def format_delta(pct: Column) -> Column:
     )
 
 
+def _sql(kpi_sql: str, top_sql: str, alerts_sql: str) -> str:
+    return f"""
+WITH k AS ({kpi_sql}), top AS (SELECT * FROM ({top_sql}) WHERE rank = 1), al AS ({alerts_sql}),
+r AS (
+  SELECT 1.0 AS o, 'revenue' AS kind,
+         CASE WHEN revenue_delta_pct > 0 THEN 'success' WHEN revenue_delta_pct < 0 THEN 'danger' ELSE 'neutral' END AS level,
+         CAST(NULL AS VARCHAR) AS detail, revenue_delta_pct AS value, abs(revenue_delta) AS amount FROM k
+  UNION ALL
+  SELECT 2.0, 'growth', CASE WHEN monthly_growth > 0 THEN 'success' ELSE 'warning' END,
+         CASE WHEN monthly_growth > 5 THEN 'strong upward' WHEN monthly_growth > 0 THEN 'slight upward'
+              WHEN monthly_growth > -5 THEN 'slight downward' ELSE 'significant downward' END,
+         monthly_growth, NULL FROM k WHERE monthly_growth <> 0
+  UNION ALL SELECT 3.0, 'top_product', 'success', product, NULL, revenue FROM top
+  UNION ALL SELECT 4 + position / 1000.0, kind, level, array_to_string(products, ', '), CAST(count AS DOUBLE), NULL FROM al
+  UNION ALL
+  SELECT 5.0, 'margin',
+         CASE WHEN gross_margin > 40 THEN 'success' WHEN gross_margin > 20 THEN 'neutral' WHEN gross_margin > 0 THEN 'warning' ELSE 'danger' END,
+         CASE WHEN gross_margin > 40 THEN 'healthy' WHEN gross_margin > 20 THEN 'moderate' WHEN gross_margin > 0 THEN 'thin' ELSE 'loss' END,
+         gross_margin, gross_profit FROM k)
+SELECT CAST(row_number() OVER (ORDER BY o) AS INTEGER) AS position, kind, level, detail, value, amount FROM r ORDER BY position
+"""
+
+
+def _kpi_table_sql(kpi_sql: str) -> str:
+    money = "'$' || format('{{:,}}', CAST(round_even({x}, 0) AS BIGINT))"
+    one = "format('{{:.1f}}', round_even({x}, 1))"
+    rows = [
+        ("Total Revenue", "total_revenue", money), ("Total Expenses", "total_expenses", money),
+        ("Gross Profit", "gross_profit", money), ("Gross Margin", "gross_margin", one + " || '%'"),
+        ("Total Orders", "total_orders", "format('{{:,}}', total_orders)"),
+        ("Avg Order Value", "avg_order_value", "'$' || format('{{:,.2f}}', round_even(avg_order_value, 2))"),
+        ("Monthly Growth", "monthly_growth", one + " || '%'"),
+        ("Total Customers", "total_customers", "format('{{:,}}', total_customers)"),
+        ("Inventory Turnover", "inventory_turnover", one + " || 'x'"),
+        ("Monthly Burn Rate", "burn_rate", money),
+    ]
+    parts = [
+        f"SELECT {i + 1} AS position, '{name}' AS metric, CAST({col} AS DOUBLE) AS value, "
+        f"{fmt.format(x=col)} AS display FROM k"
+        for i, (name, col, fmt) in enumerate(rows)
+    ]
+    return f"WITH k AS ({kpi_sql}) SELECT * FROM (" + " UNION ALL ".join(parts) + ") WHERE (SELECT count(*) FROM sale_records) > 0"
+
+
 def executive_kpi_table(sales: DataFrame, expenses: DataFrame, customers: DataFrame, stock: DataFrame) -> DataFrame:
     """The report's ten headline figures with display text; no rows when
     there are no sales."""
@@ -137,3 +181,14 @@ def executive_kpi_table(sales: DataFrame, expenses: DataFrame, customers: DataFr
         ]
     )
     return k.where(has_sales).select(F.inline(arr))
+
+
+def _reference_sql():
+    from bizlens.operators.inventory import INVENTORY_ALERTS_SQL
+    from bizlens.operators.kpi import KPI_SUMMARY_SQL
+    from bizlens.operators.sales import TOP_PRODUCTS_SQL
+
+    return _sql(KPI_SUMMARY_SQL, TOP_PRODUCTS_SQL, INVENTORY_ALERTS_SQL), _kpi_table_sql(KPI_SUMMARY_SQL)
+
+
+ALL_INSIGHTS_SQL, EXECUTIVE_KPI_TABLE_SQL = _reference_sql()

@@ -279,6 +279,8 @@ UNION ALL SELECT 'min_date', 1, strftime(min(date), '%Y-%m-%d') FROM sale_record
 UNION ALL SELECT 'max_date', 1, strftime(max(date), '%Y-%m-%d') FROM sale_records HAVING max(date) IS NOT NULL
 """
 
+FILTER_SALES_SQL = "SELECT * FROM sale_records"
+
 SALES_KPIS_SQL = """
 SELECT CAST(coalesce(sum(total), 0) AS DOUBLE) AS revenue, count(*) AS orders,
        CASE WHEN count(*) > 0 THEN coalesce(sum(total), 0) / count(*) ELSE 0 END AS avg_order_value,

@@ -107,3 +107,22 @@ def all_empty(spark: SparkSession, store_root: str) -> bool:
 
 def today() -> _dt.date:
     return _dt.date.today()
+
+
+READ_TABLE_RANGE_SQL = "SELECT * FROM sale_records"
+
+TABLE_COUNTS_SQL = """
+SELECT table_name, row_count, CASE WHEN row_count > 0 THEN 'Loaded' ELSE 'Empty' END AS status FROM (
+  SELECT 'sales' AS table_name, count(*) AS row_count FROM sale_records
+  UNION ALL SELECT 'inventory', count(*) FROM stock_records
+  UNION ALL SELECT 'expenses', count(*) FROM expense_records
+  UNION ALL SELECT 'customers', count(*) FROM customer_records)
+"""
+
+TABLE_DATE_RANGE_SQL = """
+SELECT 'sale_records' AS table_name, coalesce(min(date), CAST(current_date - 365 AS DATE)) AS min_date,
+       coalesce(max(date), current_date) AS max_date FROM sale_records
+UNION ALL
+SELECT 'expense_records', coalesce(min(date), CAST(current_date - 365 AS DATE)), coalesce(max(date), current_date)
+FROM expense_records
+"""

@@ -6,7 +6,8 @@ import os
 import pytest
 
 from bizlens import entrypoints as E
-from bizlens.operators import breakdowns, inventory, kpi, sales, search
+from bizlens.operators import breakdowns, insights, inventory, kpi, sales, search
+from bizlens.sources import store
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
@@ -35,6 +36,12 @@ CASES = [
     (E.brief_kpi_table, kpi.BRIEF_KPI_TABLE_SQL, True),
     (E.kpi_summary, kpi.KPI_SUMMARY_SQL, False),
     (E.period_delta, kpi.PERIOD_DELTA_SQL, False),
+    (E.all_insights, insights.ALL_INSIGHTS_SQL, True),
+    (E.executive_kpi_table, insights.EXECUTIVE_KPI_TABLE_SQL, True),
+    (E.filter_sales, sales.FILTER_SALES_SQL, False),
+    (E.read_table_range, store.READ_TABLE_RANGE_SQL, False),
+    (E.table_counts, store.TABLE_COUNTS_SQL, False),
+    (E.table_date_range, store.TABLE_DATE_RANGE_SQL, False),
     (E.inventory_alerts, inventory.INVENTORY_ALERTS_SQL, True),
     (E.search_table, search.SEARCH_TABLE_SQL, True),
     (E.low_stock, inventory.LOW_STOCK_SQL, False),

@@ -185,6 +185,10 @@ def inventory_alerts(spark: SparkSession, root: str) -> DataFrame:
     return inventory.inventory_alerts(_stock(spark, root), _sales(spark, root))
 
 
+def stock_by_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.stock_by_warehouse(_stock(spark, root))
+
+
 def inventory_kpis(spark: SparkSession, root: str) -> DataFrame:
     return inventory.inventory_kpis(_stock(spark, root), _sales(spark, root))
 

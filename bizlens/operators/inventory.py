@@ -191,6 +191,29 @@ def inventory_kpis(stock: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+def stock_by_warehouse(stock: DataFrame) -> DataFrame:
+    """Per warehouse (NULL a group of its own): inventory rows, units on
+    hand, stock value (stock x unit cost over rows with both) and low-stock
+    rows; largest value first."""
+    return (
+        stock.groupBy("warehouse")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            nsum("stock_quantity").alias("units"),
+            nsum(F.col("stock_quantity") * F.col("unit_cost")).alias("stock_value"),
+            F.count_if(_is_low()).alias("low_stock"),
+        )
+        .orderBy(F.col("stock_value").desc(), F.col("warehouse").asc_nulls_last())
+    )
+
+
+STOCK_BY_WAREHOUSE_SQL = """
+SELECT warehouse, count(*) AS rows, CAST(coalesce(sum(stock_quantity), 0) AS DOUBLE) AS units,
+       CAST(coalesce(sum(stock_quantity * unit_cost), 0) AS DOUBLE) AS stock_value,
+       count(*) FILTER (WHERE stock_quantity <= reorder_level) AS low_stock
+FROM stock_records GROUP BY warehouse ORDER BY stock_value DESC, warehouse ASC NULLS LAST
+"""
+
 LOW_STOCK_SQL = """
 SELECT * FROM stock_records WHERE stock_quantity <= reorder_level
 """

@@ -52,6 +52,7 @@ CASES = [
     (E.stockout_risk, inventory.STOCKOUT_RISK_SQL, True),
     (E.restock_plan, inventory.RESTOCK_PLAN_SQL, False),
     (E.inventory_kpis, inventory.INVENTORY_KPIS_SQL, False),
+    (E.stock_by_warehouse, inventory.STOCK_BY_WAREHOUSE_SQL, True),
 ]
 
 

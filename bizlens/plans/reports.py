@@ -44,8 +44,14 @@ def _cached(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _read_store(spark: SparkSession, store_root: str) -> dict[str, DataFrame]:
-    return {name: _cached(TB.read(spark, store_root, name, missing_ok=True)) for name in (TB.SALES, TB.STOCK, TB.EXPENSES, TB.CUSTOMERS)}
+def _read_store(spark: SparkSession, store_root: str, cache: bool = True) -> dict[str, DataFrame]:
+    """The four stored tables, read once. With `cache` (the default) each
+    is kept in executor memory, spilling to disk, for the sections that
+    share it; for tables far larger than the cluster's memory and local
+    disk pass `cache=False`, and each section then scans only the columns
+    it uses, with its filters pushed into the scan."""
+    tables = {name: TB.read(spark, store_root, name, missing_ok=True) for name in (TB.SALES, TB.STOCK, TB.EXPENSES, TB.CUSTOMERS)}
+    return {name: _cached(df) for name, df in tables.items()} if cache else tables
 
 
 def _release(frames: dict[str, DataFrame]) -> None:
@@ -59,11 +65,11 @@ def _manifest(spark: SparkSession, rows: list[tuple], with_written: bool) -> Dat
     return spark.createDataFrame(rows, "position int, section string, rows long")
 
 
-def dashboard_refresh(spark: SparkSession, store_root: str, out_root: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, store_root: str, out_root: str, cache_tables: bool = True) -> DataFrame:
     """Publish the KPI row, monthly trend, category and expense breakdowns,
     top products, recent lines and insights. Every section is published,
     empty or not."""
-    t = _read_store(spark, store_root)
+    t = _read_store(spark, store_root, cache_tables)
     s, k, e, c = t[TB.SALES], t[TB.STOCK], t[TB.EXPENSES], t[TB.CUSTOMERS]
     sections: list[tuple[str, Callable[[], DataFrame]]] = [
         ("kpis", lambda: kpi.kpi_summary(s, e, c, k)),
@@ -132,11 +138,11 @@ def _publish_sections(spark: SparkSession, t: dict[str, DataFrame], sections, ou
     return _manifest(spark, rows, with_written=True)
 
 
-def executive_brief(spark: SparkSession, store_root: str, out_root: str) -> DataFrame:
+def executive_brief(spark: SparkSession, store_root: str, out_root: str, cache_tables: bool = True) -> DataFrame:
     """Publish the executive brief: figures, monthly revenue, top ten
     products, revenue and expenses by category and items needing
     attention. A section whose source table is empty is skipped."""
-    t = _read_store(spark, store_root)
+    t = _read_store(spark, store_root, cache_tables)
     s, k, e, c = t[TB.SALES], t[TB.STOCK], t[TB.EXPENSES], t[TB.CUSTOMERS]
     sections = [
         ("kpis", TB.SALES, lambda: kpi.brief_kpi_table(s, e, c)),
@@ -152,11 +158,11 @@ def executive_brief(spark: SparkSession, store_root: str, out_root: str) -> Data
         _release(t)
 
 
-def report_tables(spark: SparkSession, store_root: str, out_root: str) -> DataFrame:
+def report_tables(spark: SparkSession, store_root: str, out_root: str, cache_tables: bool = True) -> DataFrame:
     """Publish the report workbook's content as datasets (KPI table,
     monthly summary, top products, expenses by category, inventory status,
     customers by region) and return the row-count manifest."""
-    t = _read_store(spark, store_root)
+    t = _read_store(spark, store_root, cache_tables)
     s, k, e, c = t[TB.SALES], t[TB.STOCK], t[TB.EXPENSES], t[TB.CUSTOMERS]
     sections = [
         ("kpis", TB.SALES, lambda: insights.executive_kpi_table(s, e, c, k)),

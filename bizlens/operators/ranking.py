@@ -5,9 +5,10 @@ are range-partitioned on the sort key and sorted within each partition;
 `monotonically_increasing_id()` then encodes (partition index, position in
 partition), and a table of per-partition row counts -- one row per
 partition, so its size is bounded by the partition count -- turns that into
-the exact global rank. The sort key must be unique (add a tie-breaker) and
-the input must be materialised (checkpointed) so the range boundaries, which
-Spark samples, are identical for the count pass and the row pass.
+the exact global rank. The sort key must be unique (add a tie-breaker).
+The range-sorted rows are materialised once (a reliable checkpoint), so
+the sampled range boundaries and partition indices are identical for the
+count pass and the row pass.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizlens.session import cut_lineage
+
 _LOCAL_BITS = 33
 
 
@@ -23,7 +26,11 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", part
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-    ranged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    # The ids encode the task's partition index, which adaptive execution
+    # may change by coalescing partitions differently in each use of the
+    # plan; materialising the ranged rows once fixes ids and layout for
+    # both the count pass and the row pass.
+    ranged = cut_lineage(ranged.withColumn("_mid", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid") - F.shiftleft(F.col("_pid"), _LOCAL_BITS)
     )

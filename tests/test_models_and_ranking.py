@@ -37,6 +37,32 @@ def test_global_rank_and_ntile_match_sql_semantics(spark):
     assert max(sizes) - min(sizes) <= 1 and sizes == sorted(sizes, reverse=True)
 
 
+def test_global_rank_stable_under_partition_coalescing(spark):
+    # Many more range partitions than rows per partition: adaptive execution
+    # coalesces them, and the ranks must still be exact on every run.
+    rng = np.random.default_rng(11)
+    vals = rng.normal(size=3000).round(1).tolist()
+    df = spark.createDataFrame([(f"k{i:05d}", v) for i, v in enumerate(vals)], "cid string, v double").repartition(9)
+    order = [F.col("v").asc(), F.col("cid").asc()]
+    exp = sorted(range(len(vals)), key=lambda i: (vals[i], f"k{i:05d}"))
+    want = {f"k{i:05d}": r + 1 for r, i in enumerate(exp)}
+    for _ in range(3):
+        got = {r["cid"]: r["r"] for r in global_rank(df, order, "r", partitions=64).collect()}
+        assert got == want
+
+
+def test_standin_curve_repeats_exactly(spark):
+    import os
+
+    from bizlens.sources import tables as TB
+    from tests.conftest import data_root
+
+    root = os.path.join(data_root(), "sf0.01")
+    feats = segmentation.rfm_features(TB.read(spark, root, TB.SALES))
+    runs = [[round(r["wss"], 9) for r in segmentation.standin_elbow_curve(feats).collect()] for _ in range(3)]
+    assert runs[0] == runs[1] == runs[2]
+
+
 def test_stl_parts_sum_and_find_spike():
     rng = np.random.default_rng(1)
     t = np.arange(400)

@@ -164,14 +164,13 @@ def period_delta(
         if m not in MEASURES:
             raise ValueError(f"measure must be one of {MEASURES}")
     daily = _daily_measures(sales)
-    per_period = reduce(
-        lambda a, b: a.unionByName(b),
-        [
-            daily.groupBy(period_floor("date", p).alias("p"))
-            .agg(*[F.sum(m).alias(m) for m in measures])
-            .withColumn("period", F.lit(p))
-            for p in periods
-        ],
+    # Each daily row is expanded to its floor in every period, so one
+    # aggregate over the (few thousand) daily rows yields all periods.
+    floors = F.array(*[F.struct(F.lit(p).alias("period"), period_floor("date", p).alias("p")) for p in periods])
+    per_period = (
+        daily.select(F.inline(floors), *measures)
+        .groupBy("period", "p")
+        .agg(*[F.sum(m).alias(m) for m in measures])
     )
     long = per_period.select(
         "period", "p",

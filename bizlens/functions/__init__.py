@@ -1,19 +1,6 @@
-"""Column expressions shared by the operators (all JVM-side built-ins)."""
+"""Column expressions shared by the operators (all JVM-side built-ins), join
+helpers, and the per-series NumPy model code run inside grouped tasks."""
 
-from bizlens.functions.exprs import (
-    bround_or_null,
-    finite_or_null,
-    nsum,
-    period_floor,
-    safe_div,
-    sort_key_asc,
-)
+from bizlens.functions.exprs import nsum, period_floor
 
-__all__ = [
-    "bround_or_null",
-    "finite_or_null",
-    "nsum",
-    "period_floor",
-    "safe_div",
-    "sort_key_asc",
-]
+__all__ = ["nsum", "period_floor"]

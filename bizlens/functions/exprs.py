@@ -31,23 +31,3 @@ def period_floor(d: Column | str, period: str) -> Column:
     if period in ("month", "quarter", "year"):
         return F.trunc(d, period)
     raise ValueError(f"period must be one of {PERIODS}, got {period!r}")
-
-
-def finite_or_null(c: Column) -> Column:
-    """NaN and +/-infinity become NULL (Spark sorts NaN above all numbers)."""
-    return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(None)).otherwise(c)
-
-
-def safe_div(num: Column, den: Column) -> Column:
-    """num / den, NULL when den is 0 or NULL (never raises under ANSI mode)."""
-    return F.try_divide(num.cast("double"), den.cast("double"))
-
-
-def bround_or_null(c: Column, scale: int = 0) -> Column:
-    """Half-even rounding to `scale` places, keeping NULL."""
-    return F.bround(c, scale)
-
-
-def sort_key_asc(c: str) -> Column:
-    """Ascending order with NULLs last."""
-    return F.col(c).asc_nulls_last()

@@ -9,7 +9,6 @@ overwrite commit protocol.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 from functools import reduce
 
@@ -105,10 +104,6 @@ def all_empty(spark: SparkSession, store_root: str) -> bool:
     return all(TB.read(spark, store_root, t, missing_ok=True).isEmpty() for _, t in STORED)
 
 
-def today() -> _dt.date:
-    return _dt.date.today()
-
-
 READ_TABLE_RANGE_SQL = "SELECT * FROM sale_records"
 
 TABLE_COUNTS_SQL = """

@@ -162,6 +162,27 @@ def test_pick_k_largest_bend(spark):
     assert segmentation.pick_k(short).first()["k"] == 3
 
 
+def test_segmentation_recovers_separated_groups(spark):
+    # Three well-separated groups of customers in scaled RFM space; made up for the test.
+    rng = np.random.default_rng(4)
+    centres = {"a": (-1.5, 2.0, 2.0), "b": (1.5, -1.0, -1.0), "c": (0.0, 0.0, -0.2)}
+    rows = []
+    for g, (r, f, m) in centres.items():
+        for i in range(60):
+            z = np.array([r, f, m]) + rng.normal(0, 0.08, 3)
+            rows.append((f"{g}{i:03d}", 10, 5, 100.0, float(z[0]), float(z[1]), float(z[2])))
+    feats = spark.createDataFrame(
+        rows, "customer_id string, recency long, frequency long, monetary double, recency_z double, frequency_z double, monetary_z double"
+    )
+    out = segmentation.segment_customers(feats, max_k=6).toPandas()
+    assert out["k"].iloc[0] == 3
+    out["group"] = out["customer_id"].str[0]
+    assert out.groupby("group")["cluster"].nunique().max() == 1
+    assert out.groupby("cluster")["group"].nunique().max() == 1
+    seg_of = out.groupby("group")["segment"].first()
+    assert seg_of["a"] == "VIP" and seg_of["b"] == "Lost"
+
+
 def test_zscore_and_iqr_on_planted_spike(spark):
     base = dt.date(2024, 1, 1)
     rows = [("sales", "k", base + dt.timedelta(days=i), 100.0 + (i % 7), 1) for i in range(60)]

@@ -93,6 +93,19 @@ def test_forecasters_follow_seasonal_pattern_and_cover():
         assert np.mean(np.abs(mean - truth)) < 250, name
 
 
+def test_interval_coverage_near_nominal():
+    # Local-level series (random walk plus noise); one-step 90% intervals
+    # should cover the next value about 90% of the time.
+    rng = np.random.default_rng(21)
+    for fit in (M.ets_forecast, M.arima_forecast):
+        hits = 0
+        for _ in range(200):
+            y = 100 + np.cumsum(rng.normal(0, 3, 41)) + rng.normal(0, 2, 41)
+            _, _, lo, hi = fit(y[:40], 1, 0.9)
+            hits += lo[0] <= y[40] <= hi[0]
+        assert 0.8 <= hits / 200 <= 0.97, fit.__name__
+
+
 def test_ar1_recovered_without_differencing():
     rng = np.random.default_rng(9)
     x = [0.0]

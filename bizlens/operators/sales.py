@@ -24,16 +24,17 @@ def _measures(with_units: bool = True) -> list:
     return out
 
 
-def revenue_by_period(sales: DataFrame, period: str = "month") -> DataFrame:
-    """Revenue, lines and units per period that has rows, oldest first.
+def revenue_by_period(sales: DataFrame, period: str = "month", by: Sequence[str] = ()) -> DataFrame:
+    """Revenue, lines and units per period that has rows, oldest first;
+    with `by`, per key as well (NULL a key of its own).
 
     Weeks start on Sunday; the period is labelled by its first day.
     """
     return (
         sales.where(F.col("date").isNotNull())
-        .groupBy(period_floor("date", period).alias("period"))
+        .groupBy(*by, period_floor("date", period).alias("period"))
         .agg(*_measures())
-        .orderBy("period")
+        .orderBy(*[F.col(b).asc_nulls_last() for b in by], "period")
     )
 
 
@@ -88,13 +89,22 @@ def monthly_sales_summary(sales: DataFrame) -> DataFrame:
     )
 
 
-def top_products(sales: DataFrame, n: int = 10) -> DataFrame:
+def top_products(sales: DataFrame, n: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """The n products with most revenue, ranked 1..n; ties at the cut are cut.
 
     `orderBy().limit()` plans as a per-task top-n followed by one small merge,
-    so no full sort of the product groups happens.
+    so no full sort of the product groups happens. With `by` (for example
+    region) the ranking restarts per key: a `row_number() <= n` filter over
+    a window partitioned by the key, which Spark limits per task before
+    the window's shuffle.
     """
     order = [F.col("revenue").desc(), F.col("product").asc_nulls_last()]
+    if by:
+        g = sales.groupBy(*by, "product").agg(*_measures())
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        return g.withColumn("rank", rank.cast("int")).where(F.col("rank") <= n).select(
+            *by, "rank", "product", "revenue", "orders", "units"
+        )
     top = sales.groupBy("product").agg(*_measures()).orderBy(*order).limit(n)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),

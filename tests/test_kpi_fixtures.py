@@ -4,6 +4,8 @@ period delta against reference SQL for one measure."""
 import datetime as dt
 import os
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from bizlens.operators import breakdowns, insights, inventory, kpi, sales
@@ -112,6 +114,25 @@ def test_weeks_start_on_sunday(spark):
     assert got == [dt.date(2024, 1, 7), dt.date(2024, 1, 7), dt.date(2023, 12, 31)]
 
 
+def test_per_key_breakdowns_match_pandas(spark):
+    root = os.path.join(data_root(), "sf0.01")
+    s = TB.read(spark, root, TB.SALES)
+    pdf = s.toPandas()
+    got = sales.top_products(s, 3, by=["region"]).toPandas()
+    g = pdf.groupby(["region", "product"], dropna=False).agg(revenue=("total", "sum")).reset_index()
+    g["_null"] = g["product"].isna()
+    for region, part in g.groupby("region", dropna=False):
+        top = part.sort_values(["revenue", "_null", "product"], ascending=[False, True, True]).head(3)
+        mine = got[got.region.isna()] if pd.isna(region) else got[got.region == region]
+        mine = mine.sort_values("rank")
+        assert list(mine["rank"]) == list(range(1, len(top) + 1))
+        assert [p if isinstance(p, str) else None for p in mine["product"]] == [
+            p if isinstance(p, str) else None for p in top["product"]]
+        assert np.allclose(mine["revenue"], top["revenue"])
+    per = sales.revenue_by_period(s, "quarter", by=["channel"]).toPandas()
+    assert abs(per.revenue.sum() - pdf[pdf.date.notna()].total.sum()) < 1e-3
+
+
 def test_demand_rate_without_dates(spark):
     # One product sold on undated lines only, one sold on a single day; made up for the test.
     rows = [("O1", None, "U", "C", 3.0, 1.0, 3.0, "c", "r", "x"),

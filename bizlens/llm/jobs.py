@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm import main_text, packing, quality_rules, sharding, toxicity, warc_archive
+from bizlens.llm import decontamination, line_templates, main_text, packing, quality_rules, sharding, toxicity, warc_archive
 from bizlens.session import new_work_dir
 
 
@@ -66,3 +66,13 @@ def packed_sequences(spark: SparkSession, folder: str, vocabulary: str | None =
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_main_text(_table(spark, folder, "pages"))
+
+
+def lines_without_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without recurring template lines."""
+    return line_templates.drop_template_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item."""
+    return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bizlens.llm.text import WORD_CHARACTER, words_of
+from bizlens.llm.text import WORD_CHARACTER, bound, words_of
 
 MIN_WORDS = 50
 
@@ -83,15 +83,13 @@ def _words_in_repeats(windows: Column) -> Column:
         same = lambda x, k: F.coalesce(F.get(pairs, k)["h"] == x["h"], F.lit(False))
         return F.sort_array(F.transform(F.filter(pairs, lambda x, k: same(x, k - 1) | same(x, k + 1)), lambda x: x["i"]))
 
-    # Binding through one-element arrays evaluates each sorted array once.
-    found = F.get(F.transform(F.array(by_hash), starts), F.lit(0))
     covered = lambda p: F.aggregate(
         p,
         F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")),
         lambda acc, i: F.struct((acc["n"] + F.least(F.lit(3), i - acc["last"])).alias("n"), i.alias("last")),
         lambda acc: acc["n"],
     )
-    return F.get(F.transform(F.array(found), covered), F.lit(0))
+    return covered(bound(by_hash, starts))
 
 
 def ratios() -> dict[str, Column]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm import decontamination, line_templates, main_text, packing, quality_rules, sharding, toxicity, warc_archive
+from bizlens.llm import decontamination, line_templates, main_text, near_duplicates, packing, quality_rules, repeated_passages, sharding, toxicity, warc_archive
 from bizlens.session import new_work_dir
 
 
@@ -76,3 +76,15 @@ def lines_without_templates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item."""
     return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.classes(_table(spark, folder, "documents"))
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of every document repeat an earlier one, and a digest of
+    the bytes that are left."""
+    cut = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

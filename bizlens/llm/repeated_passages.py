@@ -78,7 +78,12 @@ def _segments(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     begin = np.flatnonzero(first)
     text = np.searchsorted(offsets, begin, "right") - 1
     stop = np.minimum(np.append(begin[1:], n), offsets[text + 1] - LENGTH + 1)
-    return text, low[begin].view(np.int64), begin, stop - begin
+    # Periodic text keeps one anchor for long; its segments are cut as well.
+    pieces = (stop - begin + strings - 1) // strings
+    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    text, begin, stop = (np.repeat(x, pieces) for x in (text, begin, stop))
+    begin = begin + nth * strings
+    return text, low[begin].view(np.int64), begin, np.minimum(stop - begin, strings)
 
 
 def anchors(docs: DataFrame) -> DataFrame:

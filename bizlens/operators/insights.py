@@ -140,7 +140,7 @@ def _kpi_table_sql(kpi_sql: str) -> str:
         ("Total Revenue", "total_revenue", money), ("Total Expenses", "total_expenses", money),
         ("Gross Profit", "gross_profit", money), ("Gross Margin", "gross_margin", one + " || '%'"),
         ("Total Orders", "total_orders", "format('{{:,}}', total_orders)"),
-        ("Avg Order Value", "avg_order_value", "'$' || format('{{:,.2f}}', round_even(avg_order_value, 2))"),
+        ("Avg Order Value", "avg_order_value", "'$' || format('{{:.2f}}', round_even(avg_order_value, 2))"),
         ("Monthly Growth", "monthly_growth", one + " || '%'"),
         ("Total Customers", "total_customers", "format('{{:,}}', total_customers)"),
         ("Inventory Turnover", "inventory_turnover", one + " || 'x'"),
@@ -165,7 +165,7 @@ def executive_kpi_table(sales: DataFrame, expenses: DataFrame, customers: DataFr
         ("Gross Profit", F.col("gross_profit"), format_currency),
         ("Gross Margin", F.col("gross_margin"), format_percent),
         ("Total Orders", F.col("total_orders"), lambda x: F.format_number(x, 0)),
-        ("Avg Order Value", F.col("avg_order_value"), lambda x: F.concat(F.lit("$"), F.format_number(F.bround(x, 2), 2))),
+        ("Avg Order Value", F.col("avg_order_value"), lambda x: F.concat(F.lit("$"), F.format_string("%.2f", F.bround(x, 2)))),
         ("Monthly Growth", F.col("monthly_growth"), format_percent),
         ("Total Customers", F.col("total_customers"), lambda x: F.format_number(x, 0)),
         ("Inventory Turnover", F.col("inventory_turnover"), lambda x: F.concat(F.format_string("%.1f", F.bround(x, 1)), F.lit("x"))),

@@ -344,12 +344,12 @@ def brief_kpi_table(sales: DataFrame, expenses: DataFrame, customers: DataFrame)
     j = combine_rows(s, e, c)
     rev, ex = F.col("revenue"), F.col("expenses")
     items = [
-        ("Revenue", rev),
-        ("Expenses", ex),
-        ("Profit", rev - ex),
-        ("Margin", F.when(rev > 0, 100.0 * (rev - ex) / rev).otherwise(F.lit(0.0))),
-        ("Orders", F.col("orders").cast("double")),
-        ("Customers", F.col("customers").cast("double")),
+        ("revenue", rev),
+        ("expenses", ex),
+        ("profit", rev - ex),
+        ("margin", F.when(rev > 0, 100.0 * (rev - ex) / rev).otherwise(F.lit(0.0))),
+        ("orders", F.col("orders").cast("double")),
+        ("customers", F.col("customers").cast("double")),
     ]
     return j.select(
         F.inline(
@@ -485,10 +485,10 @@ BRIEF_KPI_TABLE_SQL = """
 WITH s AS (SELECT CAST(coalesce(sum(total), 0) AS DOUBLE) AS r, count(*) AS o FROM sale_records),
      e AS (SELECT CAST(coalesce(sum(amount), 0) AS DOUBLE) AS x FROM expense_records),
      c AS (SELECT count(*) AS k FROM customer_records)
-SELECT 1 AS position, 'Revenue' AS metric, r AS value FROM s, e, c
-UNION ALL SELECT 2, 'Expenses', x FROM s, e, c
-UNION ALL SELECT 3, 'Profit', r - x FROM s, e, c
-UNION ALL SELECT 4, 'Margin', CASE WHEN r > 0 THEN 100 * (r - x) / r ELSE 0 END FROM s, e, c
-UNION ALL SELECT 5, 'Orders', CAST(o AS DOUBLE) FROM s, e, c
-UNION ALL SELECT 6, 'Customers', CAST(k AS DOUBLE) FROM s, e, c
+SELECT 1 AS position, 'revenue' AS metric, r AS value FROM s, e, c
+UNION ALL SELECT 2, 'expenses', x FROM s, e, c
+UNION ALL SELECT 3, 'profit', r - x FROM s, e, c
+UNION ALL SELECT 4, 'margin', CASE WHEN r > 0 THEN 100 * (r - x) / r ELSE 0 END FROM s, e, c
+UNION ALL SELECT 5, 'orders', CAST(o AS DOUBLE) FROM s, e, c
+UNION ALL SELECT 6, 'customers', CAST(k AS DOUBLE) FROM s, e, c
 """

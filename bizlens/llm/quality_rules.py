@@ -53,26 +53,30 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     or more in the text).
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    staged = docs.withColumn("_words", words_of(F.col("text"))).withColumn(
-        "_lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER))
-    )
-    n = F.size("_words")
-    windows = F.when(n >= 3, F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.xxhash64(
-        F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)
-    ))).otherwise(F.array().cast("array<bigint>"))
-    staged = staged.withColumn("_windows", windows).withColumn("_sorted", F.sort_array("_windows"))
-    repeats = F.size("_sorted") > F.size(F.array_distinct("_sorted"))
-    stop = F.array(*[F.lit(w) for w in sorted(set(STOP_WORDS))])
-    return staged.select(
-        *docs.columns,
-        n.cast("long").alias("n_words"),
-        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+    stop_words = sorted(set(STOP_WORDS))
+    lines = bound(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER)), lambda x: F.struct(
+        F.size(x).cast("long").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("repeated")
+    ))
+
+    def windows(words: Column) -> Column:
+        last = F.size(words) - 3
+        at = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
+        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), at)).otherwise(F.array().cast("array<bigint>"))
+
+    def repeated(hashes: Column) -> Column:
+        return F.when(F.size(hashes) > F.size(F.array_distinct(hashes)), _words_in_repeats(hashes)).otherwise(F.lit(0))
+
+    counts = bound(words_of(F.col("text")), lambda words: F.struct(
+        F.size(words).cast("long").alias("n_words"),
+        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        F.size("_lines").cast("long").alias("n_lines"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter("_words", lambda w: F.lower(w).isin(sorted(set(STOP_WORDS))))).cast("long").alias("n_stop_words"),
-        F.when(repeats, _words_in_repeats(F.col("_windows"))).otherwise(F.lit(0)).cast("long").alias("n_repeat_words"),
-    )
+        lines["n"].alias("n_lines"),
+        lines["repeated"].alias("n_dup_lines"),
+        F.size(F.filter(words, lambda w: F.lower(w).isin(stop_words))).cast("long").alias("n_stop_words"),
+        bound(windows(words), repeated).cast("long").alias("n_repeat_words"),
+    ))
+    # A generated row is computed once, also where a filter on it follows.
+    return docs.select(*docs.columns, F.inline(F.array(counts)))
 
 
 def _words_in_repeats(windows: Column) -> Column:

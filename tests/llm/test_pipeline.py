@@ -13,7 +13,7 @@ def test_stages_keep_clean_documents(spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
     r = random.Random(1)
-    prose = lambda n: " ".join(r.choice(["the", "of", "and", f"word{r.randrange(9999)}"]) for _ in range(n))
+    prose = lambda n: " ".join(r.choice(["the", *(f"word{r.randrange(9999)}" for _ in range(5))]) for _ in range(n))
     item = prose(40)
     texts = [prose(120) for _ in range(20)]
     texts += [texts[0], texts[1] + " end", "# " * 100, "too short", None, f"{prose(90)} {item} {prose(90)}", prose(20_000)]

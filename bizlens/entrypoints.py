@@ -88,7 +88,7 @@ def sales_kpis(spark: SparkSession, root: str, date_from=None, date_to=None,
     return sales.sales_kpis(f)
 
 
-def daily_series(spark: SparkSession, root: str, source: str = "sales", key: str | None = None) -> DataFrame:
+def daily_series(spark: SparkSession, root: str, source: str | None = None, key: str | None = None) -> DataFrame:
     return sales.daily_series(_sales(spark, root), _expenses(spark, root), source, key)
 
 
@@ -107,7 +107,7 @@ def customers_by_region(spark: SparkSession, root: str) -> DataFrame:
     return breakdowns.customers_by_region(_customers(spark, root))
 
 
-def share_of_total(spark: SparkSession, root: str, chart: str = "sales_category") -> DataFrame:
+def share_of_total(spark: SparkSession, root: str, chart: str | None = None) -> DataFrame:
     return breakdowns.share_of_total(_sales(spark, root), _expenses(spark, root), _stock(spark, root), chart)
 
 
@@ -248,17 +248,24 @@ def _standin_assignment(spark: SparkSession, root: str) -> DataFrame:
     return feats.join(scores, F.col("customer_id").eqNullSafe(F.col("_cid"))).drop("_cid")
 
 
-def elbow_curve(spark: SparkSession, root: str, max_k: int = 8) -> DataFrame:
-    return seg.elbow_curve(seg.rfm_features(_sales(spark, root)), max_k)
+def elbow_curve(spark: SparkSession, root: str, max_k: int = 8, n_init: int = 25) -> DataFrame:
+    return seg.elbow_curve(seg.rfm_features(_sales(spark, root)), max_k, n_init=n_init)
 
 
-def segment_customers(spark: SparkSession, root: str, k: int | None = None, max_k: int = 8) -> DataFrame:
-    return seg.segment_customers(seg.rfm_features(_sales(spark, root)), k, max_k)
+def segment_customers(spark: SparkSession, root: str, k: int | None = None, max_k: int = 8, n_init: int = 25) -> DataFrame:
+    """Every customer with k-means segment and quintile scores."""
+    s = _sales(spark, root)
+    return seg.with_scores(seg.segment_customers(seg.rfm_features(s), k, max_k, n_init=n_init), seg.rfm_scores(s))
 
 
-def segment_counts(spark: SparkSession, root: str, k: int | None = None, max_k: int = 8) -> DataFrame:
+def segment_counts(spark: SparkSession, root: str, k: int | None = None, max_k: int = 8, n_init: int = 25) -> DataFrame:
     """Customers per k-means segment, largest first."""
-    return seg.segment_counts(seg.segment_customers(seg.rfm_features(_sales(spark, root)), k, max_k))
+    return seg.segment_counts(seg.segment_customers(seg.rfm_features(_sales(spark, root)), k, max_k, n_init=n_init))
+
+
+def customer_segment_summary(spark: SparkSession, root: str, k: int | None = None, max_k: int = 8, n_init: int = 25) -> DataFrame:
+    """Size, mean metrics and revenue of the k-means segments."""
+    return seg.summarize_segments(seg.segment_customers(seg.rfm_features(_sales(spark, root)), k, max_k, n_init=n_init))
 
 
 def label_segments(spark: SparkSession, root: str) -> DataFrame:
@@ -285,36 +292,36 @@ def choose_k(spark: SparkSession, root: str) -> DataFrame:
 # Anomalies
 
 
-def anomalies_zscore(spark: SparkSession, root: str, source: str = "sales", key: str | None = None,
+def anomalies_zscore(spark: SparkSession, root: str, source: str | None = None, key: str | None = None,
                      threshold: float = 3.0) -> DataFrame:
     return anomaly.anomalies_zscore(daily_series(spark, root, source, key), threshold)
 
 
-def remainder_outliers(spark: SparkSession, root: str, source: str = "sales", key: str | None = None,
+def remainder_outliers(spark: SparkSession, root: str, source: str | None = None, key: str | None = None,
                        threshold: float = 2.0) -> DataFrame:
     return anomaly.remainder_outliers(daily_series(spark, root, source, key), threshold)
 
 
-def anomaly_list(spark: SparkSession, root: str, source: str = "sales", key: str | None = None,
+def anomaly_list(spark: SparkSession, root: str, source: str | None = None, key: str | None = None,
                  threshold: float = 3.0) -> DataFrame:
     return anomaly.anomaly_list(anomalies_zscore(spark, root, source, key, threshold))
 
 
-def anomaly_counts(spark: SparkSession, root: str, source: str = "sales", key: str | None = None,
+def anomaly_counts(spark: SparkSession, root: str, source: str | None = None, key: str | None = None,
                    threshold: float = 3.0) -> DataFrame:
     return anomaly.anomaly_counts(anomalies_zscore(spark, root, source, key, threshold))
 
 
-def stl_decompose(spark: SparkSession, root: str, source: str = "sales", key: str | None = "region") -> DataFrame:
+def stl_decompose(spark: SparkSession, root: str, source: str | None = None, key: str | None = "region") -> DataFrame:
     return anomaly.stl_decompose(daily_series(spark, root, source, key))
 
 
-def anomalies_stl(spark: SparkSession, root: str, source: str = "sales", key: str | None = "region",
+def anomalies_stl(spark: SparkSession, root: str, source: str | None = None, key: str | None = "region",
                   threshold: float = 2.0) -> DataFrame:
     return anomaly.anomalies_stl(daily_series(spark, root, source, key), threshold)
 
 
-def anomalies_iforest(spark: SparkSession, root: str, source: str = "sales", key: str | None = "region",
+def anomalies_iforest(spark: SparkSession, root: str, source: str | None = None, key: str | None = "region",
                       threshold: float = 0.6) -> DataFrame:
     return anomaly.anomalies_iforest(daily_series(spark, root, source, key), threshold)
 
@@ -385,14 +392,10 @@ def forecast_insights(spark: SparkSession, root: str, key: str | None = "categor
                                 best_model(spark, root, key, target))
 
 
-def forecast_arima(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue",
-                   horizon: int = 6, confidence: float = 0.95) -> DataFrame:
-    return fm.forecast_single(_values(spark, root, key, target), "ARIMA", horizon, confidence)
-
-
-def forecast_ets(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue",
-                 horizon: int = 6, confidence: float = 0.95) -> DataFrame:
-    return fm.forecast_single(_values(spark, root, key, target), "ETS", horizon, confidence)
+def forecast_levels(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue",
+                    horizon: int = 6, confidence: float = 0.95) -> DataFrame:
+    """Series mean, last value and exponential smoothing for every series."""
+    return fm.level_forecasts(_values(spark, root, key, target), horizon, confidence)
 
 
 def forecast_gbt(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue",
@@ -406,6 +409,12 @@ def forecast_many(spark: SparkSession, root: str, key: str | None = "category",
     return fm.forecast_many(_values(spark, root, key, target), horizon, confidence)["timeline"]
 
 
+def forecast_model_accuracy(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue",
+                            horizon: int = 6) -> DataFrame:
+    """Holdout MAPE, RMSE and MAE of every fitted model per series."""
+    return fm.forecast_many(_values(spark, root, key, target), horizon)["accuracy"]
+
+
 # Uploads and cleaning
 
 

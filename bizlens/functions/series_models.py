@@ -6,12 +6,6 @@ to executors and runs many of them in parallel.
 
 * `stl`: seasonal-trend decomposition by loess with a periodic season and
   bisquare robustness weights (Cleveland et al., 1990).
-* `ets_forecast`: exponential smoothing with none, additive or damped trend
-  and none or additive season, chosen by AICc (Hyndman et al., 2002).
-* `arima_forecast`: ARIMA with differencing chosen by a KPSS test and
-  seasonal strength, orders searched over a small capped grid by AICc,
-  conditional least squares fit (Hannan-Rissanen), intervals from psi
-  weights (after Hyndman and Khandakar, 2008).
 * `isolation_scores`: isolation forest scores (Liu, Ting and Zhou, 2008).
 """
 
@@ -19,16 +13,10 @@ from __future__ import annotations
 
 import math
 import zlib
-from statistics import NormalDist
 
 import numpy as np
 
 
-def z_value(confidence: float) -> float:
-    """Two-sided normal quantile for a confidence level such as 0.95."""
-    return NormalDist().inv_cdf(0.5 + confidence / 2.0)
-
-
 def seed_for(*parts) -> int:
     """A stable seed from a series key, independent of partitioning."""
     return zlib.crc32("|".join("" if p is None else str(p) for p in parts).encode("utf-8"))
@@ -113,291 +101,6 @@ def stl(y: np.ndarray, period: int, robust: bool = True) -> tuple[np.ndarray, np
     return season, trend, y - season - trend
 
 
-def seasonal_strength(y: np.ndarray, period: int) -> float:
-    """max(0, 1 - var(remainder) / var(season + remainder))."""
-    try:
-        s, _, r = stl(y, period, robust=False)
-    except ValueError:
-        return 0.0
-    v = np.var(s + r)
-    return 0.0 if v <= 0 else max(0.0, 1.0 - np.var(r) / v)
-
-
-# Exponential smoothing
-
-
-def _ets_run(y, alpha, beta, phi, gamma, m, trend, seasonal):
-    n = len(y)
-    level = y[0] if not seasonal else float(np.mean(y[:m]))
-    slope = 0.0
-    if trend:
-        slope = (y[1] - y[0]) if not seasonal else (float(np.mean(y[m:2 * m])) - level) / m
-    season = list(y[:m] - level) if seasonal else []
-    fitted = np.empty(n)
-    for t in range(n):
-        s = season[t % m] if seasonal else 0.0
-        f = level + (phi * slope if trend else 0.0) + s
-        fitted[t] = f
-        e = y[t] - f
-        new_level = level + (phi * slope if trend else 0.0) + alpha * e
-        if trend:
-            slope = phi * slope + alpha * beta * e
-        if seasonal:
-            season[t % m] = s + gamma * e
-        level = new_level
-    return fitted, level, slope, season
-
-
-def ets_forecast(y: np.ndarray, horizon: int, confidence: float = 0.95, period: int = 12):
-    """Fit the additive ETS family, pick by AICc, and return
-    (name, mean, lower, upper) for `horizon` steps."""
-    y = np.asarray(y, dtype=float)
-    n = len(y)
-    grid = (0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9)
-    candidates = []
-    specs = [("A,N,N", False, False), ("A,A,N", True, False), ("A,Ad,N", True, False)]
-    if n >= 2 * period + 2:
-        specs += [("A,N,A", False, True), ("A,A,A", True, True)]
-    for name, trend, seasonal in specs:
-        phis = (0.9, 0.95, 0.98) if name == "A,Ad,N" else (1.0,)
-        betas = (0.05, 0.1, 0.2, 0.3) if trend else (0.0,)
-        gammas = (0.05, 0.1, 0.3) if seasonal else (0.0,)
-        best = None
-        for a in grid:
-            for b in betas:
-                for p in phis:
-                    for g in gammas:
-                        fitted, *_ = _ets_run(y, a, b, p, g, period, trend, seasonal)
-                        sse = float(np.sum((y - fitted) ** 2))
-                        if best is None or sse < best[0]:
-                            best = (sse, a, b, p, g)
-        sse, a, b, p, g = best
-        k = 2 + (2 if trend else 0) + (1 if name == "A,Ad,N" else 0) + (period if seasonal else 0)
-        if n - k - 1 <= 0:
-            continue
-        sigma2 = max(sse / n, 1e-12)
-        aicc = n * math.log(sigma2) + 2 * k + 2 * k * (k + 1) / (n - k - 1)
-        candidates.append((aicc, name, trend, seasonal, a, b, p, g, sse))
-    if not candidates:
-        raise ValueError("series too short for exponential smoothing")
-    aicc, name, trend, seasonal, a, b, p, g, sse = min(candidates, key=lambda c: c[0])
-    _, level, slope, season = _ets_run(y, a, b, p, g, period, trend, seasonal)
-    k = 2 + (2 if trend else 0) + (1 if name == "A,Ad,N" else 0) + (period if seasonal else 0)
-    sigma2 = sse / max(n - k, 1)
-    mean = np.empty(horizon)
-    var = np.empty(horizon)
-    damp = 0.0
-    cum = 0.0
-    for h in range(1, horizon + 1):
-        damp += p ** h if trend else 0.0
-        s = season[(n + h - 1) % period] if seasonal else 0.0
-        mean[h - 1] = level + damp * slope + s
-        var[h - 1] = sigma2 * (1 + cum)
-        # coefficient of the next step's error term
-        damp_next = sum(p ** i for i in range(1, h + 1)) if trend else 0.0
-        c = a * (1 + b * damp_next) + (g if seasonal and h % period == 0 else 0.0)
-        cum += c * c
-    z = z_value(confidence)
-    sd = np.sqrt(var)
-    return f"ETS({name})", mean, mean - z * sd, mean + z * sd
-
-
-# ARIMA
-
-
-def kpss_stationary(y: np.ndarray) -> bool:
-    """KPSS level-stationarity test at the 5% level."""
-    n = len(y)
-    if n < 4:
-        return True
-    e = y - y.mean()
-    s = np.cumsum(e)
-    lags = int(math.floor(3 * math.sqrt(n) / 13))
-    lrv = float(np.dot(e, e) / n)
-    for lag in range(1, lags + 1):
-        w = 1 - lag / (lags + 1)
-        lrv += 2 * w * float(np.dot(e[lag:], e[:-lag]) / n)
-    if lrv <= 0:
-        return True
-    return float(np.sum(s * s) / (n * n * lrv)) < 0.463
-
-
-def _difference(y: np.ndarray, d: int, D: int, m: int) -> np.ndarray:
-    w = y.copy()
-    for _ in range(D):
-        w = w[m:] - w[:-m]
-    for _ in range(d):
-        w = np.diff(w)
-    return w
-
-
-def _lag_matrix(w, e, p, q, P, Q, m, const):
-    n = len(w)
-    start = max(p, q, m * P, m * Q, 1)
-    cols = []
-    for i in range(1, p + 1):
-        cols.append(w[start - i:n - i])
-    for i in range(1, P + 1):
-        cols.append(w[start - m * i:n - m * i])
-    for i in range(1, q + 1):
-        cols.append(e[start - i:n - i])
-    for i in range(1, Q + 1):
-        cols.append(e[start - m * i:n - m * i])
-    if const:
-        cols.append(np.ones(n - start))
-    X = np.column_stack(cols) if cols else np.zeros((n - start, 0))
-    return X, w[start:], start
-
-
-def _css_residuals(w, coef, p, q, P, Q, m, const):
-    n = len(w)
-    e = np.zeros(n)
-    start = max(p, q, m * P, m * Q, 1)
-    ar = coef[:p]
-    sar = coef[p:p + P]
-    ma = coef[p + P:p + P + q]
-    sma = coef[p + P + q:p + P + q + Q]
-    c = coef[-1] if const else 0.0
-    for t in range(start, n):
-        pred = c
-        pred += sum(ar[i] * w[t - 1 - i] for i in range(p))
-        pred += sum(sar[i] * w[t - m * (i + 1)] for i in range(P))
-        pred += sum(ma[i] * e[t - 1 - i] for i in range(q))
-        pred += sum(sma[i] * e[t - m * (i + 1)] for i in range(Q))
-        e[t] = w[t] - pred
-    return e, start
-
-
-def _fit_arma(w, p, q, P, Q, m, const):
-    n = len(w)
-    k_long = min(max(p + q + 2, int(n / 3)), 10, n - 2)
-    if k_long < 1:
-        raise ValueError("too short")
-    Xl, yl, sl = _lag_matrix(w, np.zeros(n), k_long, 0, 0, 0, m, True)
-    beta_l = np.linalg.lstsq(Xl, yl, rcond=None)[0]
-    e0 = np.zeros(n)
-    e0[sl:] = yl - Xl @ beta_l
-    X, target, start = _lag_matrix(w, e0, p, q, P, Q, m, const)
-    if len(target) <= X.shape[1] + 2:
-        raise ValueError("too few observations")
-    coef = np.linalg.lstsq(X, target, rcond=None)[0] if X.shape[1] else np.zeros(0)
-    if const and X.shape[1] == 0:
-        coef = np.array([float(np.mean(w))])
-    e, start = _css_residuals(w, coef, p, q, P, Q, m, const)
-    resid = e[start:]
-    n_eff = len(resid)
-    k = len(coef) + 1
-    sigma2 = float(np.dot(resid, resid) / max(n_eff - len(coef), 1))
-    if not np.isfinite(sigma2) or sigma2 <= 0 or n_eff - k - 1 <= 0:
-        raise ValueError("degenerate fit")
-    aicc = n_eff * math.log(sigma2) + 2 * k + 2 * k * (k + 1) / (n_eff - k - 1)
-    return coef, e, sigma2, aicc
-
-
-def _poly_mul(a, b):
-    return np.convolve(a, b)
-
-
-def arima_forecast(y: np.ndarray, horizon: int, confidence: float = 0.95, period: int = 12, max_order: int = 2):
-    """Automatic (seasonal) ARIMA: returns (name, mean, lower, upper)."""
-    y = np.asarray(y, dtype=float)
-    n = len(y)
-    m = period
-    D = 1 if (n >= 2 * m + 2 and seasonal_strength(y, m) > 0.64) else 0
-    w = _difference(y, 0, D, m)
-    d = 0
-    while d < 2 and len(w) > 4 and not kpss_stationary(w):
-        w = np.diff(w)
-        d += 1
-    seasonal_terms = D == 1 or n >= 3 * m
-    best = None
-    for p in range(max_order + 1):
-        for q in range(max_order + 1):
-            for P in (0, 1) if seasonal_terms else (0,):
-                for Q in (0, 1) if seasonal_terms else (0,):
-                    const = d + D <= 1
-                    try:
-                        coef, e, sigma2, aicc = _fit_arma(w, p, q, P, Q, m, const)
-                    except (ValueError, np.linalg.LinAlgError):
-                        continue
-                    if best is None or aicc < best[0]:
-                        best = (aicc, p, q, P, Q, const, coef, e, sigma2)
-    if best is None:
-        raise ValueError("no ARIMA model could be fitted")
-    _, p, q, P, Q, const, coef, e, sigma2 = best
-    ar, sar = coef[:p], coef[p:p + P]
-    ma, sma = coef[p + P:p + P + q], coef[p + P + q:p + P + q + Q]
-    c = coef[-1] if const else 0.0
-    # Forecast the differenced series, future errors zero.
-    wf = list(w)
-    ef = list(e)
-    for _ in range(horizon):
-        t = len(wf)
-        pred = c
-        pred += sum(ar[i] * wf[t - 1 - i] for i in range(p))
-        pred += sum(sar[i] * wf[t - m * (i + 1)] for i in range(P))
-        pred += sum(ma[i] * ef[t - 1 - i] for i in range(q) if t - 1 - i >= 0)
-        pred += sum(sma[i] * ef[t - m * (i + 1)] for i in range(Q) if t - m * (i + 1) >= 0)
-        wf.append(pred)
-        ef.append(0.0)
-    future_w = np.array(wf[len(w):])
-    # Undo differencing: regular first, then seasonal.
-    levels = [y]
-    tmp = y.copy()
-    for _ in range(D):
-        tmp = tmp[m:] - tmp[:-m]
-    seasonal_base = tmp
-    regular = [seasonal_base]
-    for _ in range(d):
-        regular.append(np.diff(regular[-1]))
-    out = future_w
-    for k in range(d, 0, -1):
-        base = regular[k - 1]
-        out = base[-1] + np.cumsum(out)
-    if D:
-        hist = list(y)
-        res = []
-        for v in out:
-            nxt = v + hist[-m]
-            hist.append(nxt)
-            res.append(nxt)
-        out = np.array(res)
-    del levels
-    # psi weights of the full model (AR side includes differencing).
-    phi = np.array([1.0])
-    phi = _poly_mul(phi, np.concatenate(([1.0], -ar)) if p else np.array([1.0]))
-    if P:
-        s = np.zeros(m * P + 1)
-        s[0] = 1.0
-        for i in range(P):
-            s[m * (i + 1)] = -sar[i]
-        phi = _poly_mul(phi, s)
-    for _ in range(d):
-        phi = _poly_mul(phi, np.array([1.0, -1.0]))
-    for _ in range(D):
-        s = np.zeros(m + 1)
-        s[0], s[m] = 1.0, -1.0
-        phi = _poly_mul(phi, s)
-    theta = np.concatenate(([1.0], ma)) if q else np.array([1.0])
-    if Q:
-        s = np.zeros(m * Q + 1)
-        s[0] = 1.0
-        for i in range(Q):
-            s[m * (i + 1)] = sma[i]
-        theta = _poly_mul(theta, s)
-    psi = np.zeros(horizon)
-    for j in range(horizon):
-        v = theta[j] if j < len(theta) else 0.0
-        for i in range(1, min(j, len(phi) - 1) + 1):
-            v -= phi[i] * psi[j - i]
-        psi[j] = v
-    var = sigma2 * np.cumsum(psi ** 2)
-    z = z_value(confidence)
-    sd = np.sqrt(var)
-    name = f"ARIMA({p},{d},{q})" + (f"({P},{D},{Q})[{m}]" if (P or D or Q) else "")
-    return name, out, out - z * sd, out + z * sd
-
-
 # Isolation forest
 
 

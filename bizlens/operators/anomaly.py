@@ -259,14 +259,17 @@ def detect_anomalies(daily: DataFrame, method: str = "zscore", threshold: float
     )
 
 
-_DAILY_SALES_CTE = """
+_DAILY_CTE = """
 d AS (SELECT 'sales' AS source, CAST(NULL AS VARCHAR) AS series_key, date,
              CAST(coalesce(sum(total), 0) AS DOUBLE) AS total, count(*) AS count
-      FROM sale_records WHERE date IS NOT NULL GROUP BY date)
+      FROM sale_records WHERE date IS NOT NULL GROUP BY date
+      UNION ALL
+      SELECT 'expenses', NULL, date, CAST(coalesce(sum(amount), 0) AS DOUBLE), count(*)
+      FROM expense_records WHERE date IS NOT NULL GROUP BY date)
 """
 
 _ZSCORE_CTE = (
-    _DAILY_SALES_CTE
+    _DAILY_CTE
     + """,
 s AS (SELECT *, avg(total) OVER (PARTITION BY source, series_key) AS mu,
              stddev_samp(total) OVER (PARTITION BY source, series_key) AS sd FROM d),
@@ -303,7 +306,7 @@ FROM f GROUP BY source, series_key
 
 REMAINDER_OUTLIERS_SQL = (
     "WITH "
-    + _DAILY_SALES_CTE
+    + _DAILY_CTE
     + """,
 r AS (SELECT *, total - avg(total) OVER (PARTITION BY source, series_key, dayofweek(date)) AS rem FROM d),
 s AS (SELECT *, quantile_cont(rem, 0.25) OVER (PARTITION BY source, series_key) AS q1,

@@ -44,13 +44,17 @@ def share_of_total(
     sales: DataFrame | None = None,
     expenses: DataFrame | None = None,
     stock: DataFrame | None = None,
-    chart: str = "sales_category",
+    chart: str | None = None,
 ) -> DataFrame:
-    """Each group's percent of its chart's whole (NULL when the whole is 0).
+    """Each group's percent of its chart's whole (NULL when the whole is 0),
+    for one chart or, by default, all of them.
 
     The window has no partition keys but runs over the already-aggregated
     groups (a dozen categories), never over fact rows.
     """
+    if chart is None:
+        parts = [share_of_total(sales, expenses, stock, c) for c in CHARTS]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
     if chart == "sales_category":
         g = revenue_by_category(sales).select(F.col("category").alias("group_value"), F.col("revenue").alias("value"))
     elif chart == "expense_category":
@@ -84,9 +88,13 @@ FROM customer_records GROUP BY region
 """
 
 SHARE_OF_TOTAL_SQL = """
-WITH g AS (SELECT category AS group_value, CAST(coalesce(sum(total), 0) AS DOUBLE) AS value
-           FROM sale_records GROUP BY category)
-SELECT 'sales_category' AS chart, group_value, value,
-       CASE WHEN sum(value) OVER () = 0 THEN NULL ELSE 100 * value / sum(value) OVER () END AS share
-FROM g
+WITH g AS (SELECT 'sales_category' AS chart, category AS group_value, CAST(coalesce(sum(total), 0) AS DOUBLE) AS value
+           FROM sale_records GROUP BY category
+           UNION ALL
+           SELECT 'expense_category', category, CAST(coalesce(sum(amount), 0) AS DOUBLE) FROM expense_records GROUP BY category
+           UNION ALL
+           SELECT 'stock_category', category, CAST(coalesce(sum(stock_quantity), 0) AS DOUBLE) FROM stock_records GROUP BY category),
+w AS (SELECT *, sum(value) OVER (PARTITION BY chart) AS whole FROM g)
+SELECT chart, group_value, value, CASE WHEN whole = 0 THEN NULL ELSE 100 * value / whole END AS share
+FROM w
 """

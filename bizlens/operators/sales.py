@@ -201,11 +201,15 @@ def sales_kpis(sales: DataFrame) -> DataFrame:
 def daily_series(
     sales: DataFrame | None = None,
     expenses: DataFrame | None = None,
-    source: str = "sales",
+    source: str | None = None,
     key: str | None = None,
 ) -> DataFrame:
     """Daily totals and row counts of sales (`total`) or expenses (`amount`)
-    per series key; the input of anomaly detection."""
+    per series key; the input of anomaly detection. Without a source both
+    are returned; a table that lacks the key column gives one series."""
+    if source is None:
+        keys = [key if key in df.columns else None for df in (sales, expenses)]
+        return daily_series(sales, expenses, "sales", keys[0]).unionByName(daily_series(sales, expenses, "expenses", keys[1]))
     if source == "sales":
         df, measure = sales, "total"
     elif source == "expenses":
@@ -302,4 +306,7 @@ DAILY_SERIES_SQL = """
 SELECT 'sales' AS source, CAST(NULL AS VARCHAR) AS series_key, date,
        CAST(coalesce(sum(total), 0) AS DOUBLE) AS total, count(*) AS count
 FROM sale_records WHERE date IS NOT NULL GROUP BY date
+UNION ALL
+SELECT 'expenses', NULL, date, CAST(coalesce(sum(amount), 0) AS DOUBLE), count(*)
+FROM expense_records WHERE date IS NOT NULL GROUP BY date
 """

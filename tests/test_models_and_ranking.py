@@ -81,41 +81,6 @@ def test_isolation_forest_ranks_planted_outlier_first():
     assert int(np.argmax(sc)) == 300 and sc[300] > 0.6
 
 
-def test_forecasters_follow_seasonal_pattern_and_cover():
-    rng = np.random.default_rng(5)
-    m = np.arange(48)
-    pattern = 300 * np.sin(2 * np.pi * m / 12)
-    y = 2000 + 10 * m + pattern + rng.normal(0, 40, 48)
-    truth = 2000 + 10 * np.arange(48, 54) + 300 * np.sin(2 * np.pi * np.arange(48, 54) / 12)
-    for fit in (M.arima_forecast, M.ets_forecast):
-        name, mean, lo, hi = fit(y, 6, 0.95)
-        assert np.all(lo <= mean) and np.all(mean <= hi)
-        assert np.mean(np.abs(mean - truth)) < 250, name
-
-
-def test_interval_coverage_near_nominal():
-    # Local-level series (random walk plus noise); one-step 90% intervals
-    # should cover the next value about 90% of the time.
-    rng = np.random.default_rng(21)
-    for fit in (M.ets_forecast, M.arima_forecast):
-        hits = 0
-        for _ in range(200):
-            y = 100 + np.cumsum(rng.normal(0, 3, 41)) + rng.normal(0, 2, 41)
-            _, _, lo, hi = fit(y[:40], 1, 0.9)
-            hits += lo[0] <= y[40] <= hi[0]
-        assert 0.8 <= hits / 200 <= 0.97, fit.__name__
-
-
-def test_ar1_recovered_without_differencing():
-    rng = np.random.default_rng(9)
-    x = [0.0]
-    for _ in range(199):
-        x.append(0.6 * x[-1] + rng.normal())
-    name, mean, lo, hi = M.arima_forecast(np.array(x) + 100, 3, 0.9, max_order=2)
-    assert ",0," in name
-    assert abs(mean[0] - (100 + 0.6 * (x[-1]))) < 1.0
-
-
 def _monthly(spark, series):
     rows = []
     for key, ys in series.items():
@@ -125,24 +90,56 @@ def _monthly(spark, series):
     return spark.createDataFrame(rows, "series_key string, month date, position int, n long, y double")
 
 
-def test_series_fit_is_same_alone_or_among_others(spark):
-    rng = np.random.default_rng(2)
-    a = 100 + np.cumsum(rng.normal(0, 5, 30))
-    b = 500 + 50 * np.sin(np.arange(30))
-    both = fm.series_forecasts(_monthly(spark, {"a": a, "b": b}), ("ARIMA", "ETS"), 3).where(F.col("series_key") == "a")
-    alone = fm.series_forecasts(_monthly(spark, {"a": a}), ("ARIMA", "ETS"), 3)
-    key = ["model", "part", "step"]
-    x = both.toPandas().sort_values(key).reset_index(drop=True)
-    y = alone.toPandas().sort_values(key).reset_index(drop=True)
-    pd.testing.assert_frame_equal(x, y)
+def _plain_smoothing(y):
+    """Level and trend of the smoothing with the least one-step error."""
+    fits = []
+    for alpha in fm.LEVEL_WEIGHTS:
+        for beta in fm.TREND_WEIGHTS:
+            sse, level, trend = 0.0, y[0], 0.0
+            for x in y:
+                miss = x - level - trend
+                sse, level, trend = sse + miss**2, level + trend + alpha * miss, trend + alpha * beta * miss
+            fits.append((sse, alpha, beta, level, trend))
+    return min(fits)[3:]
 
 
-def test_bad_series_does_not_fail_the_job(spark):
-    good = 100 + np.arange(24.0)
-    bad = [5.0] * 6
-    out = fm.series_forecasts(_monthly(spark, {"good": good, "bad": bad}), ("ARIMA", "ETS"), 2).toPandas()
-    assert out[out.series_key == "good"].error.isna().all()
-    assert len(out[out.series_key == "bad"]) > 0
+def test_level_forecasts_match_plain_loops(spark):
+    rng = np.random.default_rng(2)
+    y = list(100 + np.cumsum(rng.normal(1, 5, 30)))
+    out = fm.level_forecasts(_monthly(spark, {"a": y, None: [5.0] * 6}), 3).toPandas()
+    a = out[out.series_key == "a"].set_index(["model", "part", "step"]).predicted
+    for part, train, steps in (("test", y[:24], 6), ("future", y, 3)):
+        level, trend = _plain_smoothing(train)
+        for h in range(1, steps + 1):
+            assert a["Mean", part, h] == pytest.approx(np.mean(train))
+            assert a["Last Value", part, h] == pytest.approx(train[-1])
+            assert a["Smoothing", part, h] == pytest.approx(level + h * trend)
+    assert (out.lower <= out.predicted).all() and (out.predicted <= out.upper).all()
+    flat = out[out.series_key.isna()]
+    assert len(flat) == 3 * (2 + 3) and np.allclose(flat.predicted, 5.0)
+    months = out[(out.series_key == "a") & (out.model == "Mean") & (out.part == "future")].sort_values("step").month
+    assert list(months) == [dt.date(2023, 7, 1), dt.date(2023, 8, 1), dt.date(2023, 9, 1)]
+
+
+def test_every_series_is_forecast_whatever_its_length(spark):
+    ten = [100.0, 120, 90, 130, 110, 105, 95, 125, 115, 108]
+    long = [200 + 10 * np.sin(i) + i for i in range(24)]
+    short_only = fm.forecast_many(_monthly(spark, {"ten": ten}), 2)["timeline"].toPandas()
+    assert (short_only.type == "Historical").sum() == 10 and (short_only.type == "Forecast").sum() == 2
+    mixed = fm.forecast_many(_monthly(spark, {"ten": ten, "long": long}), 2)
+    rows = mixed["timeline"].toPandas()
+    assert {k: (g.type == "Forecast").sum() for k, g in rows.groupby("series_key")} == {"ten": 2, "long": 2}
+    errors = mixed["predictions"].where("error is not null").select("series_key", "model").distinct().collect()
+    assert [tuple(r) for r in errors] == [("ten", "GBT")]
+
+
+def test_forecast_scales_with_the_unit(spark):
+    ys = {k: [50 + 9 * np.cos(i * (k + 1)) + i for i in range(20)] for k in range(3)}
+    whole = fm.level_forecasts(_monthly(spark, {str(k): y for k, y in ys.items()}), 2).toPandas()
+    small = fm.level_forecasts(_monthly(spark, {str(k): [v / 1e6 for v in y] for k, y in ys.items()}), 2).toPandas()
+    key = ["series_key", "model", "part", "step"]
+    whole, small = whole.sort_values(key), small.sort_values(key)
+    assert np.allclose(whole.predicted, small.predicted * 1e6) and list(whole.spec) == list(small.spec)
 
 
 def test_holdout_and_lags(spark):
@@ -187,7 +184,7 @@ def test_segmentation_recovers_separated_groups(spark):
     feats = spark.createDataFrame(
         rows, "customer_id string, recency long, frequency long, monetary double, recency_z double, frequency_z double, monetary_z double"
     )
-    out = segmentation.segment_customers(feats, max_k=6).toPandas()
+    out = segmentation.segment_customers(feats, max_k=6, n_init=3).toPandas()
     assert out["k"].iloc[0] == 3
     out["group"] = out["customer_id"].str[0]
     assert out.groupby("group")["cluster"].nunique().max() == 1

@@ -16,73 +16,75 @@ from tests.oracle import assert_same, duck
 
 @pytest.fixture(scope="module")
 def fx(spark):
-    # Ten sale lines 30 days apart (February has none); made up for the test.
-    d0 = dt.date(2024, 1, 1)
-    s_rows = []
-    qty = [2, 3, 1, 4, 2, 3, 1, 5, 2, 3]
-    for i in range(10):
-        prod, cat, price = ("A", "Cat1", 10.0) if i % 2 == 0 else ("B", "Cat2", 20.0)
-        s_rows.append((f"ORD-{i + 1}", d0 + dt.timedelta(days=30 * i), prod, cat, float(qty[i]), price,
-                       qty[i] * price, f"C{i + 1}", "East" if i % 2 == 0 else "West", "Online"))
-    s = spark.createDataFrame(s_rows, TB.SCHEMAS[TB.SALES])
+    # A small tea shop, made up for the test: no sales in April, one sale
+    # without a customer, one expense without a date.
+    day = dt.date.fromisoformat
+    lines = [
+        ("2025-02-03", "Green tea", "Tea", 4, 6, "K1"), ("2025-02-20", "Teapot", "Ware", 1, 35, "K2"),
+        ("2025-03-05", "Green tea", "Tea", 10, 6, "K1"), ("2025-03-05", "Mug", "Ware", 2, 8, "K3"),
+        ("2025-05-14", "Green tea", "Tea", 6, 6, "K2"), ("2025-05-30", "Teapot", "Ware", 2, 35, "K1"),
+        ("2025-05-31", "Mug", "Ware", 3, 8, None),
+    ]
+    s = spark.createDataFrame(
+        [(f"T{i}", day(d), product, category, float(n), float(price), float(n * price), customer, "North", "Shop")
+         for i, (d, product, category, n, price, customer) in enumerate(lines)],
+        TB.SCHEMAS[TB.SALES],
+    )
     e = spark.createDataFrame(
-        [(dt.date(2024, 1, 1), "Marketing", 1000.0, None, "Ops"), (dt.date(2024, 3, 1), "Salaries", 5000.0, None, "Ops"),
-         (dt.date(2024, 4, 30), "Rent", 2000.0, None, "Ops"), (dt.date(2024, 6, 29), "Software", 500.0, None, "Ops"),
-         (dt.date(2024, 8, 28), "Operations", 1500.0, None, "Ops")],
+        [(day("2025-02-10"), "Rent", 120.0, None, "Shop"), (day("2025-02-28"), "Power", 30.0, None, "Shop"),
+         (day("2025-04-01"), "Rent", 130.5, None, "Shop"), (None, "Power", 19.5, None, None)],
         TB.SCHEMAS[TB.EXPENSES],
     )
-    purchases = [100, 200, 50, 300, 150, 80, 400, 60, 250, 120]
+    # One customer of 366 days, one whose last purchase precedes joining, one without purchases.
     c = spark.createDataFrame(
-        [(f"C{i + 1}", f"Customer {i + 1}", None, dt.date(2023, 1, 1) + dt.timedelta(days=30 * i), None, None,
-          float(purchases[i]), dt.date(2024, 6, 1) + dt.timedelta(days=10 * i)) for i in range(10)],
+        [("K1", "Ada", None, day("2024-01-01"), None, None, 154.0, day("2025-01-01")),
+         ("K2", "Ben", None, day("2025-03-01"), None, None, 71.0, day("2025-02-01")),
+         ("K4", "Cleo", None, day("2025-03-01"), None, None, None, None)],
         TB.SCHEMAS[TB.CUSTOMERS],
     )
     k = spark.createDataFrame(
-        [("P1", "A", "Cat1", 100.0, 20.0, 5.0, None, None), ("P2", "B", "Cat2", 5.0, 30.0, 10.0, None, None),
-         ("P3", "C", "Cat1", 50.0, 10.0, 8.0, None, None)],
+        [("G", "Green tea", "Tea", 15.0, 20.0, 2.5, None, None), ("P", "Teapot", "Ware", 4.0, 2.0, 20.0, None, None),
+         ("M", "Mug", "Ware", 1.0, None, 3.0, None, None)],
         TB.SCHEMAS[TB.STOCK],
     )
     return s, e, c, k
 
 
 def test_summary_values(fx):
-    s, e, c, k = fx
-    r = kpi.kpi_summary(s, e, c, k).first()
-    assert r["total_revenue"] == 440
-    assert r["total_expenses"] == 10000
-    assert r["gross_profit"] == -9560
-    assert r["gross_margin"] == pytest.approx(-2172.7273, abs=1e-4)
-    assert r["total_orders"] == 10 and r["avg_order_value"] == 44
-    assert r["total_customers"] == 10
-    assert r["avg_clv"] == pytest.approx(51.44, abs=1e-9)
-    assert r["inventory_turnover"] == 0.5
-    assert r["low_stock_count"] == 1
-    assert r["burn_rate"] == 2000
-    assert r["monthly_growth"] == 200
-    assert (r["revenue_delta"], r["revenue_delta_pct"]) == (40, 200.0)
-    assert (r["orders_delta"], r["orders_delta_pct"]) == (0, 0.0)
+    r = kpi.kpi_summary(*fx).first()
+    assert (r["total_revenue"], r["total_expenses"], r["gross_profit"]) == (265, 300, -35)
+    assert r["gross_margin"] == pytest.approx(-3500 / 265)
+    assert r["total_orders"] == 7 and r["avg_order_value"] == pytest.approx(265 / 7)
+    assert r["total_customers"] == 3 and r["low_stock_count"] == 1
+    # Mean sale 265/7, 7/4 lines per customer, (366/365.25 + 0.1) / 2 years.
+    assert r["avg_clv"] == 36.51
+    assert r["inventory_turnover"] == pytest.approx(28 / (20 / 3))
+    # 150 in February and 130.50 in April.
+    assert r["burn_rate"] == 140.25
+    # 130 in May after 76 in March.
+    assert r["monthly_growth"] == pytest.approx(5400 / 76)
+    assert (r["revenue_delta"], r["revenue_delta_pct"]) == (54, 71.1)
+    assert (r["orders_delta"], r["orders_delta_pct"]) == (1, 50.0)
 
 
 def test_breakdowns_sum_to_total(fx):
-    s, e, c, k = fx
-    assert sum(r["revenue"] for r in sales.revenue_by_period(s, "month").collect()) == 440
+    s, e, _, _ = fx
     by_month = {r["period"].month: r["revenue"] for r in sales.revenue_by_period(s, "month").collect()}
-    assert by_month == {1: 80, 3: 90, 4: 20, 5: 60, 6: 10, 7: 100, 8: 20, 9: 60}
-    cats = [(r["category"], r["revenue"], r["orders"], r["units"]) for r in sales.revenue_by_category(s).collect()]
-    assert cats == [("Cat2", 360, 5, 18), ("Cat1", 80, 5, 8)]
-    assert sales.top_products(s, 1).count() == 1
-    assert sum(r["total"] for r in breakdowns.expenses_by_category(e).collect()) == 10000
+    assert by_month == {2: 59, 3: 76, 5: 130}
+    groups = [(r["category"], r["revenue"], r["orders"], r["units"]) for r in sales.revenue_by_category(s).collect()]
+    assert groups == [("Ware", 145, 4, 8), ("Tea", 120, 3, 20)]
+    assert [r["product"] for r in sales.top_products(s, 1).collect()] == ["Green tea"]
+    assert {r["category"]: r["total"] for r in breakdowns.expenses_by_category(e).collect()} == {"Rent": 250.5, "Power": 49.5}
 
 
 def test_inventory_plan(fx):
-    s, e, c, k = fx
-    assert inventory.stockout_risk(k, s).count() == 0
+    s, _, _, k = fx
+    # Five mugs in 87 days: the last one is gone in 17.
+    assert [(r["product"], r["days_left"]) for r in inventory.stockout_risk(k, s).collect()] == [("Mug", 17)]
+    # Twenty packs of tea in 100 days.
     plan = inventory.restock_plan(k, s).collect()
-    assert len(plan) == 1
-    p = plan[0]
-    assert p["product"] == "B" and p["rate"] == pytest.approx(0.075) and p["days_left"] == 67 and p["suggested_order"] == 3
-    stock_value = inventory.inventory_kpis(k, s).first()["stock_value"]
-    assert stock_value == 950
+    assert [(r["product"], r["rate"], r["days_left"], r["suggested_order"]) for r in plan] == [("Green tea", 0.2, 75, 6)]
+    assert inventory.inventory_kpis(k, s).first()["stock_value"] == 120.5
 
 
 def test_empty_input_gives_zero(spark, fx):

@@ -7,10 +7,10 @@ of up to eleven). Within a leaf of the tree, fields common to several
 distinct lines or contexts are kept and the others generalised to variables,
 which gives the line's template. Everything runs on hashes of lines.
 
-A template is dropped where it recurs in different surroundings: it needs
-`MIN_CONTEXTS` distinct neighbouring lines, and at least one for every five
-occurrences. Copies of a whole document repeat lines together with their
-neighbours, so their lines stay.
+A template is dropped where it recurs in different documents: in `MIN_TEXTS`
+texts, or `MIN_TEXTS_LONG` for long lines. Equal texts count as one, and only
+texts with enough lines of their own around the recurring ones count, so
+copies of a whole document, edited or not, keep their lines.
 """
 
 from __future__ import annotations
@@ -18,13 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bizlens.llm.text import WORD_CHARACTER, bound, stored, words_of
+from bizlens.llm.text import WORD_CHARACTER, bound, join_found, stored, words_of
 
 LEADING_TOKENS = 3
 FIELDS = 8
-MIN_CONTEXTS = 6
-CONTEXTS_PER_OCCURRENCE = 0.2
+MIN_TEXTS = 6
+MIN_TEXTS_LONG, LONG_LINE = 6, 20
 MIN_CONSTANT_SHARE = 0.6
+MIN_OWN_SHARE = 0.2
+END_TOKENS = 8
 
 # A word with a digit in it: a number, date, address, key or count.
 _VARIABLE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*"
@@ -32,63 +34,67 @@ _VARIABLE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*"
 
 def parse_lines(docs: DataFrame) -> DataFrame:
     """One row per line that holds a word: the document's key, the line's
-    position, its leaf in the tree, its fields and the lines around it, all
-    as hashes."""
+    position and number of words, its leaf in the tree, the texts its template
+    needs, its fields, and its opening and ending, all texts as hashes."""
     text = F.col("text")
-    lines = docs.where(text.isNotNull()).select("doc_id", F.xxhash64("text").alias("text_hash"), F.split(text, "\n").alias("_lines"))
-    lines = lines.withColumn("_hashes", F.transform("_lines", lambda x: F.hash(x)))
-    rows = lines.select("doc_id", "text_hash", "_hashes", F.posexplode("_lines").alias("pos", "_line")).where(F.col("_line").rlike(WORD_CHARACTER))
-    rows = rows.select(
-        "doc_id", "text_hash", "pos",
-        F.coalesce(F.get("_hashes", F.col("pos") - 1), F.lit(0)).alias("before"),
-        F.coalesce(F.get("_hashes", F.col("pos") + 1), F.lit(0)).alias("after"),
-        words_of(F.regexp_replace("_line", _VARIABLE, "<*>")).alias("_tokens"),
-    )
-    rest = F.size("_tokens") - LEADING_TOKENS
+    lines = docs.where(text.isNotNull()).select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("pos", "_line"))
+    rows = lines.where(F.col("_line").rlike(WORD_CHARACTER)).select("doc_id", "text_hash", "pos", words_of(F.regexp_replace("_line", _VARIABLE, "<*>")).alias("_tokens"))
+    size = F.size("_tokens")
+    rest = size - LEADING_TOKENS
     n = F.greatest(F.least(rest, F.lit(FIELDS)), F.lit(0))
     begin = lambda i: F.floor(i * rest / n).cast("int")
-    fields = F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.hash(
-        i, F.slice("_tokens", begin(i) + LEADING_TOKENS + 1, begin(i + 1) - begin(i))
+    n_fixed = lambda tokens: F.size(F.array_remove(tokens, "<*>"))
+    # Parts that hold only variables are 0: sharing them says nothing.
+    part = lambda tokens, hashed: F.when(n_fixed(tokens) > 0, hashed(tokens)).otherwise(0)
+    fields = F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), lambda i: part(
+        F.slice("_tokens", begin(i) + LEADING_TOKENS + 1, begin(i + 1) - begin(i)), lambda tokens: F.hash(i, tokens)
     ))).otherwise(F.array().cast("array<int>"))
+    needed = F.when(n_fixed(F.col("_tokens")) >= LONG_LINE, MIN_TEXTS_LONG).otherwise(MIN_TEXTS)
     return rows.select(
-        "doc_id", "text_hash", "pos", "before", "after",
-        F.xxhash64(F.size("_tokens"), F.slice("_tokens", 1, LEADING_TOKENS)).alias("leaf"),
+        "doc_id", "text_hash", "pos", size.alias("n_words"), needed.alias("needed"),
+        F.xxhash64(size, needed, F.slice("_tokens", 1, LEADING_TOKENS)).alias("leaf"),
         fields.alias("fields"),
+        part(F.slice("_tokens", 1, END_TOKENS), F.xxhash64).alias("opening"),
+        part(F.slice("_tokens", F.greatest(size - END_TOKENS + 1, F.lit(1)), END_TOKENS), F.xxhash64).alias("ending"),
     )
 
 
+def independent_texts(lines: DataFrame) -> DataFrame:
+    """The texts (`text_hash`) with enough words in lines of their own: lines
+    that share no opening, ending or field with a line of another text."""
+    ends = F.filter(F.array("opening", "ending"), lambda x: x != 0)
+    parts = F.concat(ends, F.transform(F.filter("fields", lambda f: f != 0), lambda f: F.xxhash64("leaf", f)))
+    keyed = lines.select("text_hash", "pos", "n_words", F.explode(parts).alias("part"))
+    shared = stored(keyed.groupBy("part").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b")).where("a < b").select("part"), "shared-parts")
+    known = join_found(keyed, shared, ["part"], "left_semi").groupBy("text_hash", "pos").agg(F.first("n_words").alias("n"))
+    known = known.groupBy("text_hash").agg(F.sum("n").alias("n_known"))
+    whole = lines.groupBy("doc_id", "text_hash", "pos").agg(F.first("n_words").alias("n")).groupBy("doc_id", "text_hash").agg(F.sum("n").alias("n"))
+    whole = whole.groupBy("text_hash").agg(F.first("n").alias("n"))
+    return whole.join(known, "text_hash", "left").where(F.col("n") - F.coalesce("n_known", F.lit(0)) >= MIN_OWN_SHARE * F.col("n")).select("text_hash")
+
+
 def recurring_lines(lines: DataFrame) -> DataFrame:
     """The distinct lines (`leaf`, `line`) whose template recurs across
     documents. Rows are combined before every shuffle, so a line that a third
     of all documents share is one row per task."""
-    keyed = lines.select("leaf", F.xxhash64("fields").alias("line"), "fields", "before", "after")
     key = ["leaf", "line"]
-    # Occurrences and distinct neighbours on either side of each line.
-    sides = [
-        keyed.groupBy(*key, side).agg(F.count(F.lit(1)).alias("n"), F.first("fields").alias("fields"))
-        .groupBy(*key).agg(F.count(F.lit(1)).alias(f"n_{side}"), F.sum("n").alias("n_lines"), F.first("fields").alias("fields"))
-        for side in ("before", "after")
-    ]
-    distinct = stored(
-        sides[0].join(sides[1].drop("n_lines", "fields"), key).withColumn("contexts", F.greatest("n_before", "n_after")).drop("n_before", "n_after"),
-        "distinct-lines",
-    )
-    wide = distinct.groupBy("leaf").agg(F.sum("contexts").alias("c")).where(F.col("c") >= MIN_CONTEXTS).select("leaf")
-    shared = distinct.join(wide, "leaf")
-    fields = shared.select("leaf", "line", "contexts", "n_lines", F.size("fields").alias("n_fields"), F.posexplode_outer("fields").alias("slot", "field"))
-    common = fields.groupBy("leaf", "slot", "field").agg(F.sum("contexts").alias("c")).where((F.col("c") >= MIN_CONTEXTS) & F.col("field").isNotNull())
-    constant = fields.join(common.drop("c", "slot"), ["leaf", "field"], "left_semi").groupBy("leaf", "line").agg(
+    # Texts that don't count as different documents are NULL from here on.
+    counted = independent_texts(lines).withColumn("text", F.col("text_hash"))
+    held = lines.select("leaf", F.xxhash64("fields").alias("line"), "fields", "needed", "text_hash").join(counted, "text_hash", "left").drop("text_hash")
+    held = stored(held, "held-lines")
+    wide = held.groupBy("leaf").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a < b").select("leaf")
+    shared = stored(held.join(wide, "leaf", "left_semi").dropDuplicates([*key, "text"]), "shared-lines")
+    fields = shared.select(*key, "needed", "text", F.posexplode("fields").alias("slot", "field"))
+    common = fields.groupBy("leaf", "slot", "field", "needed").agg(F.count_distinct("text").alias("n")).where("n >= needed").select("leaf", "slot", "field")
+    constant = fields.select(*key, "slot", "field").distinct().join(common, ["leaf", "slot", "field"], "left_semi").groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_constant"), F.sum(F.xxhash64("slot", "field").cast("decimal(20,0)")).alias("constants")
     )
-    templates = shared.join(constant, key, "left").select(
-        *key, "contexts", "n_lines",
-        F.coalesce("constants", F.lit(0)).alias("constants"),
-        ((F.coalesce("n_constant", F.lit(0)) + LEADING_TOKENS) / (F.size("fields") + LEADING_TOKENS)).alias("share"),
-    ).where(F.col("share") >= MIN_CONSTANT_SHARE)
-    recurring = templates.groupBy("leaf", "constants").agg(F.sum("contexts").alias("c"), F.sum("n_lines").alias("n")).where(
-        (F.col("c") >= MIN_CONTEXTS) & (F.col("c") >= CONTEXTS_PER_OCCURRENCE * F.col("n"))
+    # Words with a digit are equal by now, so a field that differs is wording.
+    templates = shared.join(constant, key, "left").where(F.coalesce("n_constant", F.lit(0)) + LEADING_TOKENS >= MIN_CONSTANT_SHARE * (F.size("fields") + LEADING_TOKENS)).select(
+        *key, "needed", "text", F.coalesce("constants", F.lit(0)).alias("constants")
     )
-    return templates.join(recurring, ["leaf", "constants"], "left_semi").select(*key)
+    recurring = templates.groupBy("leaf", "constants", "needed").agg(F.count_distinct("text").alias("n")).where("n >= needed")
+    return templates.join(recurring, ["leaf", "constants"], "left_semi").select(*key).distinct()
 
 
 def drop_template_lines(docs: DataFrame) -> DataFrame:

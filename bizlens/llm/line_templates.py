@@ -23,7 +23,7 @@ from bizlens.llm.text import WORD_CHARACTER, bound, join_found, stored, words_of
 LEADING_TOKENS = 3
 FIELDS = 8
 MIN_TEXTS = 6
-MIN_TEXTS_LONG, LONG_LINE = 6, 20
+MIN_TEXTS_LONG, LONG_LINE = 2, 20
 MIN_CONSTANT_SHARE = 0.6
 MIN_OWN_SHARE = 0.2
 END_TOKENS = 8

@@ -90,7 +90,7 @@ def recurring_lines(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_constant"), F.sum(F.xxhash64("slot", "field").cast("decimal(20,0)")).alias("constants")
     )
     # Words with a digit are equal by now, so a field that differs is wording.
-    templates = shared.join(constant, key, "left").where(F.coalesce("n_constant", F.lit(0)) + LEADING_TOKENS >= MIN_CONSTANT_SHARE * (F.size("fields") + LEADING_TOKENS)).select(
+    templates = shared.join(constant, key, "left").where(F.coalesce("n_constant", F.lit(0)) >= MIN_CONSTANT_SHARE * F.size("fields")).select(
         *key, "needed", "text", F.coalesce("constants", F.lit(0)).alias("constants")
     )
     recurring = templates.groupBy("leaf", "constants", "needed").agg(F.count_distinct("text").alias("n")).where("n >= needed")

@@ -25,7 +25,7 @@ FIELDS = 8
 MIN_TEXTS = 6
 MIN_TEXTS_LONG, LONG_LINE = 2, 20
 MIN_CONSTANT_SHARE = 0.6
-MIN_OWN_SHARE = 0.2
+MIN_OWN_SHARE = 0.5
 END_TOKENS = 8
 
 # A word with a digit in it: a number, date, address, key or count.
@@ -90,7 +90,9 @@ def recurring_lines(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_constant"), F.sum(F.xxhash64("slot", "field").cast("decimal(20,0)")).alias("constants")
     )
     # Words with a digit are equal by now, so a field that differs is wording.
-    templates = shared.join(constant, key, "left").where(F.coalesce("n_constant", F.lit(0)) >= MIN_CONSTANT_SHARE * F.size("fields")).select(
+    # Two long lines that differ in it may be versions of one paragraph.
+    least = F.when(F.col("needed") == MIN_TEXTS_LONG, 1.0).otherwise(MIN_CONSTANT_SHARE)
+    templates = shared.join(constant, key, "left").where(F.coalesce("n_constant", F.lit(0)) >= least * F.size("fields")).select(
         *key, "needed", "text", F.coalesce("constants", F.lit(0)).alias("constants")
     )
     recurring = templates.groupBy("leaf", "constants", "needed").agg(F.count_distinct("text").alias("n")).where("n >= needed")

@@ -29,11 +29,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of rows of about a megabyte; a longer text is alone in its."""
+def chunks(offsets: np.ndarray, size: int = _CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of rows of about `size` bytes, by default a megabyte; a longer
+    text is alone in its."""
     first = 0
     while first < len(offsets) - 1:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _CHUNK_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         yield first, last
         first = last
 

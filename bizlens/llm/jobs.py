@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm import decontamination, line_templates, main_text, near_duplicates, packing, quality_rules, repeated_passages, sharding, toxicity, warc_archive
+from bizlens.llm import decontamination, fill_in_middle, line_templates, main_text, near_duplicates, packing, quality_rules, repeated_passages, sharding, toxicity, warc_archive, window_packing
+from bizlens.llm.tokens import vocabulary_path
 from bizlens.session import new_work_dir
 
 
@@ -88,3 +89,17 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     the bytes that are left."""
     cut = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filled_windows(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """All documents as tokens in tightly filled windows of 2048; `vocabulary`
+    is the path of a tokenizer file, by default the byte vocabulary in
+    `$TOKENIZER_DIR`."""
+    return window_packing.pack_documents(_table(spark, folder, "documents"), vocabulary or vocabulary_path("byte_bpe_50k.json"))
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, as digests of the
+    output and of the text restored from it."""
+    back = fill_in_middle.restore(fill_in_middle.arrange(_table(spark, folder, "documents")))
+    return back.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256"))

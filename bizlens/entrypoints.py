@@ -146,6 +146,10 @@ def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
     return kpi.kpi_summary(_sales(spark, root), _expenses(spark, root), _customers(spark, root), _stock(spark, root))
 
 
+def kpi_breakdown(spark: SparkSession, root: str, dimensions: tuple[str, ...] = kpi.DIMENSIONS) -> DataFrame:
+    return kpi.kpi_breakdown(_sales(spark, root), _customers(spark, root), _stock(spark, root), dimensions)
+
+
 def brief_kpi_table(spark: SparkSession, root: str) -> DataFrame:
     return kpi.brief_kpi_table(_sales(spark, root), _expenses(spark, root), _customers(spark, root))
 

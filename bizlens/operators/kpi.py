@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -336,6 +336,106 @@ def kpi_summary(sales: DataFrame, expenses: DataFrame, customers: DataFrame, sto
     )
 
 
+DIMENSIONS = ("region", "channel", "category", "product")
+
+
+def _by_dimension(dimensions: Sequence[str], *others: Column) -> Column:
+    """One struct per dimension: its name, the row's value and `others`."""
+    return F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("group_value"), *others) for d in dimensions]))
+
+
+def _last_months(monthly: DataFrame, keys: list[str]) -> DataFrame:
+    """Revenue and lines of each group's last two months with rows."""
+    newest = Window.partitionBy(*keys).orderBy(F.col("month").desc())
+    return monthly.withColumn("_rn", F.row_number().over(newest)).where("_rn <= 2").groupBy(*keys).agg(
+        *[F.max_by(c, "month").alias(f"_last_{c}") for c in ("revenue", "lines")],
+        *[F.min_by(c, "month").alias(f"_prev_{c}") for c in ("revenue", "lines")],
+        F.count(F.lit(1)).alias("_months"),
+    )
+
+
+def kpi_breakdown(sales: DataFrame, customers: DataFrame, stock: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """The headline figures of `kpi_summary` for every value of every
+    dimension, as if the tables held only the rows with that value.
+
+    Values come from sales, for `region` also from customers and for
+    `category` and `product` also from stock; NULL is a value. Customer
+    figures are NULL except for regions, stock figures except for categories
+    and products. A table without rows of a value counts as empty.
+
+    Sales are folded once to months of value combinations; all dimensions are
+    added up from those. Distinct orders and buyers are counted per value in
+    one aggregate, in which each task first drops its own repeats, so a
+    common id or value doesn't gather in one place.
+    """
+    unknown = set(dimensions) - set(DIMENSIONS)
+    if unknown or not dimensions:
+        raise ValueError(f"dimensions must be among {DIMENSIONS}")
+    keys = ["dimension", "group_value"]
+    held = lambda wanted: [d for d in dimensions if d in wanted]
+    folded = sales.groupBy(*dimensions, F.trunc("date", "month").alias("month")).agg(
+        nsum("total").alias("revenue"), F.count("total").alias("priced"), nsum("quantity").alias("units"), F.count(F.lit(1)).alias("lines")
+    )
+    sums = [F.sum(c).alias(c) for c in ("revenue", "priced", "units", "lines")]
+    monthly = folded.select(_by_dimension(dimensions), "month", "revenue", "priced", "units", "lines").groupBy(*keys, "month").agg(*sums)
+    parts = [monthly.groupBy(*keys).agg(*sums), _last_months(monthly.where("month is not null"), keys)]
+
+    # Ids as one column: what they identify is part of the key.
+    ids = [(d, "order_id", "_orders") for d in dimensions] + [(d, "customer_id", "_buyers") for d in held(("region",))]
+    entry = lambda d, c, of: F.struct(F.lit(d).alias("dimension"), F.col(d).alias("group_value"), F.lit(of).alias("of"), F.col(c).alias("id"))
+    distinct = sales.select(F.inline(F.array(*[entry(*i) for i in ids]))).distinct()
+    parts.append(distinct.groupBy(*keys).agg(*[F.count_if(F.col("of") == c).alias(c) for c in ("_orders", "_buyers")]))
+
+    if held(("region",)):
+        years = F.datediff("last_purchase_date", "join_date") / 365.25
+        dated = F.col("join_date").isNotNull() & F.col("last_purchase_date").isNotNull()
+        parts.append(customers.groupBy(F.lit("region").alias("dimension"), F.col("region").alias("group_value")).agg(
+            F.count(F.lit(1)).alias("_customers"), F.avg(F.when(dated, F.greatest(F.lit(0.1), years))).alias("_lifespan")
+        ))
+    if stocked := held(("category", "product")):
+        parts.append(stock.select(_by_dimension(stocked), "stock_quantity", "reorder_level").groupBy(*keys).agg(
+            F.avg("stock_quantity").alias("avg_stock"), F.count(F.lit(1)).alias("_stock_rows"),
+            F.count_if(F.col("stock_quantity") <= F.col("reorder_level")).alias("_low_stock"),
+        ))
+
+    # Each part has one row per value at most: stacking them brings the
+    # figures together in one aggregate, NULL values included.
+    columns = [c for p in parts for c in p.columns if c not in keys]
+    wanted = [c for c in ("_customers", "_lifespan", "avg_stock", "_stock_rows", "_low_stock") if c not in columns]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    g = stacked.groupBy(*keys).agg(*[F.max(c).alias(c) for c in columns]).withColumns({c: F.lit(None).cast("double") for c in wanted})
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0))
+    g = g.withColumns({c: zero(c) for c in ("revenue", "priced", "units", "lines", "_orders", "_buyers", "_customers", "_stock_rows", "_low_stock", "_months")})
+    g = g.withColumns({"units_sold": F.col("units"), "_sales_rows": F.col("lines")})
+
+    def change(of: str) -> tuple[Column, Column]:
+        """The absolute and the percent change between the last two months."""
+        last, previous, two = F.col(f"_last_{of}"), F.col(f"_prev_{of}"), F.col("_months") == 2
+        return F.when(two, last - previous).otherwise(0), F.when(two & (previous != 0), 100.0 * (last - previous) / previous).otherwise(0.0)
+
+    revenue_delta, growth = change("revenue")
+    lines_delta, lines_growth = change("lines")
+    clv = F.when((F.col("lines") == 0) | (F.col("_customers") == 0), F.lit(0.0)).otherwise(
+        F.bround(F.try_divide("revenue", "priced") * F.try_divide("lines", "_buyers") * F.col("_lifespan"), 2)
+    )
+    of_region, of_stock = F.col("dimension") == "region", F.col("dimension").isin("category", "product")
+    return g.select(
+        *keys,
+        F.col("revenue").alias("total_revenue"),
+        F.col("_orders").cast("long").alias("total_orders"),
+        F.when(F.col("_orders") > 0, F.col("revenue") / F.col("_orders")).otherwise(0.0).alias("avg_order_value"),
+        growth.alias("monthly_growth"),
+        revenue_delta.cast("double").alias("revenue_delta"),
+        F.bround(growth, 1).alias("revenue_delta_pct"),
+        lines_delta.cast("long").alias("orders_delta"),
+        F.bround(lines_growth, 1).alias("orders_delta_pct"),
+        F.when(of_region, F.col("_customers")).cast("long").alias("total_customers"),
+        F.when(of_region, clv).alias("avg_clv"),
+        F.when(of_stock, _turnover_expr()).alias("inventory_turnover"),
+        F.when(of_stock, F.col("_low_stock")).cast("long").alias("low_stock_count"),
+    )
+
+
 def brief_kpi_table(sales: DataFrame, expenses: DataFrame, customers: DataFrame) -> DataFrame:
     """The executive brief's six figures as (position, metric, value)."""
     s = sales.agg(nsum("total").alias("revenue"), F.count(F.lit(1)).alias("orders"))
@@ -492,3 +592,47 @@ UNION ALL SELECT 4, 'margin', CASE WHEN r > 0 THEN 100 * (r - x) / r ELSE 0 END
 UNION ALL SELECT 5, 'orders', CAST(o AS DOUBLE) FROM s, e, c
 UNION ALL SELECT 6, 'customers', CAST(k AS DOUBLE) FROM s, e, c
 """
+
+KPI_BREAKDOWN_SQL = """
+WITH s AS (SELECT 'region' AS dimension, region AS group_value, * FROM sale_records
+           UNION ALL SELECT 'channel', channel, * FROM sale_records
+           UNION ALL SELECT 'category', category, * FROM sale_records
+           UNION ALL SELECT 'product', product, * FROM sale_records),
+a AS (SELECT dimension, group_value, CAST(coalesce(sum(total), 0) AS DOUBLE) AS rev,
+             count(DISTINCT order_id) + max(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END) AS orders,
+             count(*) AS n, avg(total) AS avg_total, CAST(coalesce(sum(quantity), 0) AS DOUBLE) AS units,
+             count(DISTINCT customer_id) + max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) AS buyers
+      FROM s GROUP BY 1, 2),
+m AS (SELECT *, row_number() OVER (PARTITION BY dimension, group_value ORDER BY month DESC) AS newest
+      FROM (SELECT dimension, group_value, date_trunc('month', date) AS month, coalesce(sum(total), 0) AS rev, count(*) AS n
+            FROM s WHERE date IS NOT NULL GROUP BY 1, 2, 3)),
+l AS (SELECT dimension, group_value, max(CASE WHEN newest = 1 THEN rev END) AS lr, max(CASE WHEN newest = 2 THEN rev END) AS pr,
+             max(CASE WHEN newest = 1 THEN n END) AS ln, max(CASE WHEN newest = 2 THEN n END) AS pn
+      FROM m GROUP BY 1, 2),
+c AS (SELECT 'region' AS dimension, region AS group_value, count(*) AS cust,
+             avg(CASE WHEN join_date IS NOT NULL AND last_purchase_date IS NOT NULL
+                 THEN greatest(0.1, date_diff('day', join_date, last_purchase_date) / 365.25) END) AS life
+      FROM customer_records GROUP BY 1, 2),
+k AS (SELECT dimension, group_value, avg(stock_quantity) AS avg_stock, count(*) AS rows_k,
+             count(*) FILTER (WHERE stock_quantity <= reorder_level) AS low
+      FROM (SELECT 'category' AS dimension, category AS group_value, stock_quantity, reorder_level FROM stock_records
+            UNION ALL SELECT 'product', product, stock_quantity, reorder_level FROM stock_records) GROUP BY 1, 2),
+g AS (SELECT dimension, group_value FROM a UNION SELECT dimension, group_value FROM c UNION SELECT dimension, group_value FROM k)
+SELECT g.dimension, g.group_value, coalesce(rev, 0) AS total_revenue, coalesce(orders, 0) AS total_orders,
+       coalesce(rev / orders, 0) AS avg_order_value,
+       CASE WHEN pr <> 0 THEN 100 * (lr - pr) / pr ELSE 0 END AS monthly_growth,
+       coalesce(lr - pr, 0) AS revenue_delta,
+       CASE WHEN pr <> 0 THEN round_even(100 * (lr - pr) / pr, 1) ELSE 0 END AS revenue_delta_pct,
+       coalesce(ln - pn, 0) AS orders_delta,
+       CASE WHEN pn <> 0 THEN round_even(100.0 * (ln - pn) / pn, 1) ELSE 0 END AS orders_delta_pct,
+       CASE WHEN g.dimension = 'region' THEN coalesce(cust, 0) END AS total_customers,
+       CASE WHEN g.dimension = 'region' THEN CASE WHEN n IS NULL OR cust IS NULL THEN 0
+            ELSE round_even(avg_total * (CAST(n AS DOUBLE) / buyers) * life, 2) END END AS avg_clv,
+       CASE WHEN g.dimension IN ('category', 'product') THEN CASE WHEN n IS NULL OR rows_k IS NULL THEN 0
+            WHEN avg_stock IS NULL THEN NULL WHEN avg_stock = 0 THEN 0 ELSE round_even(units / avg_stock, 2) END END AS inventory_turnover,
+       CASE WHEN g.dimension IN ('category', 'product') THEN coalesce(low, 0) END AS low_stock_count
+FROM g LEFT JOIN a ON g.dimension = a.dimension AND g.group_value IS NOT DISTINCT FROM a.group_value
+       LEFT JOIN l ON g.dimension = l.dimension AND g.group_value IS NOT DISTINCT FROM l.group_value
+       LEFT JOIN c ON g.dimension = c.dimension AND g.group_value IS NOT DISTINCT FROM c.group_value
+       LEFT JOIN k ON g.dimension = k.dimension AND g.group_value IS NOT DISTINCT FROM k.group_value
+"""

@@ -143,3 +143,34 @@ def test_demand_rate_without_dates(spark):
     got = {r["product"]: r for r in inventory.demand_rate(s).collect()}
     assert got["U"]["rate_plan"] is None and got["U"]["rate_alert"] is None and got["U"]["units"] == 3.0
     assert got["S"]["rate_alert"] == 0.0 and got["S"]["rate_plan"] == 4.0
+
+
+def test_breakdown_is_the_summary_of_each_value(fx):
+    sales_rows, expenses, customers, stock = fx
+    found = {(r["dimension"], r["group_value"]): r.asDict() for r in kpi.kpi_breakdown(sales_rows, customers, stock).collect()}
+    assert set(found) == {("region", "North"), ("region", None), ("channel", "Shop"), ("category", "Tea"), ("category", "Ware"),
+                          ("product", "Green tea"), ("product", "Teapot"), ("product", "Mug")}
+    for (dimension, value), row in found.items():
+        only = [t.where(t[dimension].eqNullSafe(value)) if dimension in t.columns else t for t in (sales_rows, customers, stock)]
+        alone = kpi.kpi_summary(only[0], expenses, *only[1:]).first().asDict()
+        given = {"region": ("inventory_turnover", "low_stock_count"), "channel": ("inventory_turnover", "low_stock_count", "total_customers", "avg_clv")}
+        without = given.get(dimension, ("total_customers", "avg_clv"))
+        assert row == {"dimension": dimension, "group_value": value} | {c: None if c in without else alone[c] for c in row if c in alone}
+
+
+def test_breakdown_matches_sql_and_adds_up(spark):
+    root = os.path.join(data_root(), "sf0.01")
+    tables = [TB.read(spark, root, t) for t in (TB.SALES, TB.CUSTOMERS, TB.STOCK)]
+    found = kpi.kpi_breakdown(*tables)
+    assert_same(found, duck(root, kpi.KPI_BREAKDOWN_SQL))
+    whole = tables[0].groupBy().sum("total").first()[0]
+    assert [r[1] for r in found.groupBy("dimension").sum("total_revenue").collect()] == [pytest.approx(whole)] * 4
+
+
+def test_breakdown_of_one_dimension_and_empty_tables(spark, fx):
+    sales_rows, _, customers, stock = fx
+    one = kpi.kpi_breakdown(sales_rows, customers, stock, ["channel"]).collect()
+    assert [(r["group_value"], r["total_revenue"], r["avg_clv"], r["low_stock_count"]) for r in one] == [("Shop", 265, None, None)]
+    assert kpi.kpi_breakdown(*[t.limit(0) for t in (sales_rows, customers, stock)]).count() == 0
+    with pytest.raises(ValueError):
+        kpi.kpi_breakdown(sales_rows, customers, stock, ["warehouse"])

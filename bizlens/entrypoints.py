@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.operators import anomaly, breakdowns, cleaning, insights, inventory, kpi, sales, scenarios, search
+from bizlens.operators import anomaly, breakdowns, cleaning, demand, insights, inventory, kpi, sales, scenarios, search, seasonal_models
 from bizlens.operators import forecast as fc
 from bizlens.operators import forecast_models as fm
 from bizlens.operators import segmentation as seg
@@ -413,10 +413,32 @@ def forecast_many(spark: SparkSession, root: str, key: str | None = "category",
     return fm.forecast_many(_values(spark, root, key, target), horizon, confidence)["timeline"]
 
 
-def forecast_model_accuracy(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue",
-                            horizon: int = 6) -> DataFrame:
+def forecast_model_accuracy(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue") -> DataFrame:
     """Holdout MAPE, RMSE and MAE of every fitted model per series."""
-    return fm.forecast_many(_values(spark, root, key, target), horizon)["accuracy"]
+    values = _values(spark, root, key, target)
+    return fm.holdout_accuracy(values, fm.backtest(values))
+
+
+def forecast_arima(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue",
+                   horizon: int = 6, confidence: float = 0.95) -> DataFrame:
+    """Seasonal ARIMA forecasts of every series."""
+    return seasonal_models.arima_forecasts(_values(spark, root, key, target), horizon, confidence, ("future",))
+
+
+def forecast_ets(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue",
+                 horizon: int = 6, confidence: float = 0.95) -> DataFrame:
+    """Exponential smoothing forecasts of every series."""
+    return seasonal_models.ets_forecasts(_values(spark, root, key, target), horizon, confidence, ("future",))
+
+
+def forecast_backtest(spark: SparkSession, root: str, key: str | None = "category", target: str = "revenue") -> DataFrame:
+    """Holdout predictions and errors of every model for every series."""
+    return fm.backtest_report(_values(spark, root, key, target))
+
+
+def demand_plan(spark: SparkSession, root: str, horizon: int = 6) -> DataFrame:
+    """Forecast demand against stock for every stocked product."""
+    return demand.demand_plan(_stock(spark, root), _sales(spark, root), horizon)
 
 
 # Uploads and cleaning

@@ -272,6 +272,17 @@ def customer_segment_summary(spark: SparkSession, root: str, k: int | None = Non
     return seg.summarize_segments(seg.segment_customers(seg.rfm_features(_sales(spark, root)), k, max_k, n_init=n_init))
 
 
+def segmentation_report(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Segment all customers, publish the customers page and return the
+    segments' summary."""
+    return reports.segmentation_report(_sales(spark, root), out_root or new_work_dir(spark, "customers-page"))
+
+
+def campaign_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer on record with segment, RFM figures and reachability."""
+    return seg.campaign_contacts(_customers(spark, root), _sales(spark, root))
+
+
 def label_segments(spark: SparkSession, root: str) -> DataFrame:
     """Segment labels of stand-in clusters (recency quintiles)."""
     return seg.label_clusters(seg.cluster_centres(_standin_assignment(spark, root))).orderBy("cluster")

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.operators import breakdowns, insights, inventory, kpi, sales
+from bizlens.operators import segmentation as seg
+from bizlens.session import cut_lineage
 from bizlens.sources import tables as TB
 
 
@@ -178,3 +180,28 @@ def report_tables(spark: SparkSession, store_root: str, out_root: str, cache_tab
         return spark.read.parquet(f"{out_root.rstrip('/')}/manifest.parquet")
     finally:
         _release(t)
+
+
+def segmentation_report(sales_rows: DataFrame, out_root: str, max_k: int = 8, n_init: int = 25, bins: int = 30) -> DataFrame:
+    """Segment all customers once and publish the customers page: the list
+    with segments and scores (`customers`), the elbow curve with the chosen
+    number of segments marked (`elbow_curve`) and the distribution of each
+    metric (`histograms`).
+
+    Returns the summary of the published list, highest revenue first: size,
+    share of all customers in percent, mean metrics and revenue per segment.
+    Fewer than ten customers can't be segmented and raise a ValueError.
+    """
+    metrics = cut_lineage(seg.rfm_metrics(sales_rows))
+    features = cut_lineage(seg.rfm_standardize(metrics, keep_metrics=True))
+    curve, centres = seg.kmeans_sweep(features, max_k, n_init=n_init)
+    k = int(seg.pick_k(curve, max_k).first()["k"])
+    sections = [
+        ("customers", lambda: seg.with_scores(seg.assign_segments(features, centres[k]), seg.scores_of(metrics))),
+        ("elbow_curve", lambda: curve.withColumn("chosen", F.col("k") == k)),
+        ("histograms", lambda: seg.rfm_histogram(metrics, bins)),
+    ]
+    n = _publish_many(sections, out_root)[0]
+    published = sales_rows.sparkSession.read.parquet(f"{out_root.rstrip('/')}/customers.parquet")
+    share = (100 * F.col("customers") / F.lit(n)).alias("share")
+    return seg.summarize_segments(published).select("segment", "customers", share, "avg_recency", "avg_frequency", "avg_monetary", "total_revenue")

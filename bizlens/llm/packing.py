@@ -10,9 +10,7 @@ keeps a sequence ready for every length, so few gaps stay unfilled.
 
 from __future__ import annotations
 
-import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -22,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizlens.llm.text import stored
+from bizlens.llm.tokens import token_ids
 from bizlens.session import ship_package
 
 SEQUENCE_TOKENS = 2048
@@ -31,68 +30,12 @@ GROUP_PIECES = 60_000
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _PLACED = _PIECES + ", sequence_id bigint, offset bigint"
 
-# A lower-casing vocabulary whose words never span white space can be
-# encoded word by word; these are the settings and characters for which the
-# shortcut holds. Other files and texts are encoded whole.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_NORMALIZERS = ["NFC", "Replace", "Lowercase"]
-_LATIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼½¾]|[^a-zªµºß-öø-ÿ0-9²³¹¼½¾]+")
-_OTHER = re.compile(r"[^\t-\r -~\xa1-\xff]")
-_CACHED_WORDS = 600_000
-
-
-class TokenBytes:
-    """Token ids of texts as little-endian unsigned 32-bit bytes."""
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        spec = json.loads(self.tokenizer.to_str())
-        steps = (spec.get("normalizer") or {}).get("normalizers", [])
-        splits = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [{}])
-        suffix = spec["model"].get("end_of_word_suffix")
-        self.by_word = bool(suffix) and [s["type"] for s in steps] == _NORMALIZERS and splits[0].get("pattern") == {"Regex": _WORD_PATTERN}
-        if self.by_word:
-            vocabulary = self.tokenizer.get_vocab()
-            self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-            self.closes[[i for t, i in vocabulary.items() if t.endswith(suffix)]] = True
-        self.words: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 5000):
-            part = words[at : at + 5000]
-            ids = self._ids(" ".join(part))
-            last = np.cumsum([len(_LATIN_WORD.findall(w)) for w in part]) - 1
-            ends = 4 * (np.flatnonzero(self.closes[ids]) + 1)[last]
-            raw, begin = ids.tobytes(), 0
-            for word, end in zip(part, ends.tolist(), strict=True):
-                self.words[word] = raw[begin:end]
-                begin = end
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text, in order."""
-        split = [None if not self.by_word or _OTHER.search(t) else t.lower().split() for t in texts]
-        seen = set().union(*(w for w in split if w))
-        if len(self.words) > _CACHED_WORDS:
-            self.words.clear()
-        self._learn([w for w in seen if w not in self.words])
-        for text, words in zip(texts, split, strict=True):
-            yield self._ids(text).tobytes() if words is None else b"".join(map(self.words.__getitem__, words))
-
 
 def tokenizer_path(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """A vocabulary file in `folder`, which defaults to `$TOKENIZER_DIR`."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-_LOADED: dict[str, TokenBytes] = {}
-
-
 def cut_into_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenise documents and cut those longer than `capacity` tokens.
 
@@ -105,23 +48,19 @@ def cut_into_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_T
     separator = np.array([SEPARATOR_ID], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if vocabulary not in _LOADED:
-            _LOADED[vocabulary] = TokenBytes(vocabulary)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                rows: list[tuple] = []
-                texts = [t or "" for t in part["text"].to_pylist()]
-                for doc_id, raw in zip(part["doc_id"].to_pylist(), _LOADED[vocabulary].encode(texts), strict=True):
-                    raw += separator
-                    for piece, begin in enumerate(range(0, len(raw), 4 * capacity)):
-                        body = raw[begin : begin + 4 * capacity]
-                        rows.append((doc_id, piece, begin // 4, len(body) // 4, zlib.crc32(body)))
-                columns = list(zip(*rows, strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"],
-                )
+            ids, before = token_ids(vocabulary).encode(batch["text"])
+            rows: list[tuple] = []
+            for doc_id, a, b in zip(batch["doc_id"].to_pylist(), before[:-1].tolist(), before[1:].tolist(), strict=True):
+                raw = ids[a:b].astype("<u4", copy=False).tobytes() + separator
+                for piece, begin in enumerate(range(0, len(raw), 4 * capacity)):
+                    body = raw[begin : begin + 4 * capacity]
+                    rows.append((doc_id, piece, begin // 4, len(body) // 4, zlib.crc32(body)))
+            columns = list(zip(*rows, strict=True)) or [()] * 5
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
+                ["doc_id", "piece", "start", "length", "ids_crc32"],
+            )
 
     return docs.select("doc_id", "text").mapInArrow(pieces, _PIECES)
 

@@ -45,6 +45,10 @@ _AROUND = set(
     "breadcrumbs sidebar footer masthead cookie cookies consent gdpr notice popup modal newsletter subscribe subscription signup "
     "login share sharing social related recommended comment comments disqus replies respond pagination pager toolbar complementary contentinfo".split()
 )
+# Words that say nothing about what a part holds. A name marks page furniture
+# only if all of its words do or say nothing: "site-footer" does, "no-sidebar"
+# and "market-share" don't.
+_NEUTRAL = set("site page main top bottom left right global box bar area list block section widget wrapper container inner outer slot unit links post item js".split())
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -69,12 +73,17 @@ def _is_around(tag: str, attributes: str, parent: _Element) -> bool:
         return False
     if _HIDDEN.search(attributes):
         return True
-    named = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-    return any(w.lower() in _AROUND for w in _WORDS.findall(named))
+    for name in " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).split():
+        words = {w.lower() for w in _WORDS.findall(name)}
+        if words & _AROUND and words <= _AROUND | _NEUTRAL:
+            return True
+    return False
 
 
-def _parse(page: str) -> _Element:
+def _parse(page: str) -> list[_Element]:
+    """The page's elements, each after the one that holds it."""
     root = here = _Element("html", None, False)
+    elements = [root]
     at, end, links = 0, len(page), 0
 
     def text(piece: str) -> None:
@@ -122,8 +131,9 @@ def _parse(page: str) -> _Element:
                 here = here.parent
             node = _Element(tag, here, here.removed or _is_around(tag, found[3], here))
             here.children.append(node)
+            elements.append(node)
             here, links = node, 0
-    return root
+    return elements
 
 
 def _blocks(top: _Element) -> Iterator[tuple[_Element, str, int]]:
@@ -157,29 +167,30 @@ def _blocks(top: _Element) -> Iterator[tuple[_Element, str, int]]:
 def extract(page: str) -> str:
     """The main text of a page: one line per block, white space inside a
     block turned into single spaces. Empty if the page has no text."""
-    root = _parse(page)
-    candidates: list[_Element] = []
-    for node, block, linked in _blocks(root):
-        if not block:
-            continue
-        points = 1 + block.count(",") + block.count("，") + min(len(block) / 100, 3)
-        share = 1.0
-        while node is not None:
-            if node.tag in _CONTAINERS or node.parent is None:
-                if not node.chars:
-                    candidates.append(node)
-                node.points += points * share
-                share /= 2
+    elements = _parse(page)
+    for node, block, linked in _blocks(elements[0]):
+        if block:
+            node.points += 1 + block.count(",") + block.count("，") + min(len(block) / 100, 3)
             node.chars += len(block)
             node.linked += linked
-            node = node.parent
+    # Every container passes half of its points on, other elements all.
+    for node in reversed(elements[1:]):
+        if node.chars:
+            node.parent.points += node.points / 2 if node.tag in _CONTAINERS else node.points
+            node.parent.chars += node.chars
+            node.parent.linked += node.linked
+    candidates = [e for e in elements if e.chars and (e.tag in _CONTAINERS or e.parent is None)]
     if not candidates:
         return ""
     weight = {"article": 2.0, "main": 1.5}
     score = lambda e: e.points * weight.get(e.tag, 1.0) * (1 - e.linked / e.chars)
     best = max(candidates, key=score)
-    kept = [best]
-    if best.parent is not None:
+    article = best
+    while article is not None and article.tag not in ("article", "main"):
+        article = article.parent
+    # What a page itself marks as its article is kept whole.
+    kept = [article or best]
+    if article is None and best.parent is not None:
         least = max(2.0, 0.2 * score(best))
         kept = [e for e in best.parent.children if e is best or isinstance(e, _Element) and not e.removed and e.chars and (
             score(e) >= least if e.tag in _CONTAINERS else e.linked < 0.25 * e.chars and (e.chars > 80 or e.tag in _HEADINGS)

@@ -26,16 +26,14 @@ def rule_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive every page as a WARC record, read the archive back and return
-    each record's type, verified payload digest and length, and the page a
-    revisit refers to."""
+    """Archive every page as a WARC record, read the archive back, rebuild
+    every record and return its type, the length and digest of its rebuilt
+    payload, and the page a revisit refers to."""
     archive = new_work_dir(spark, "warc")
     warc_archive.write_archive(_table(spark, folder, "pages"), archive)
-    # The digest and length are computed from the stored bytes before the
-    # join, so that payloads themselves aren't shuffled.
-    payloads = warc_archive.read_payloads(spark, archive).drop("payload")
-    records = warc_archive.join_payloads(warc_archive.read_headers(spark, archive), payloads)
-    return records.select("page_id", F.col("n_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
+    records = warc_archive.restore_records(spark, archive)
+    n_bytes = F.octet_length("payload").cast("long")
+    return records.select("page_id", n_bytes.alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"), "record_type", "refers_to")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -577,7 +577,7 @@ def ingest_uploads_stream(spark: SparkSession, root: str, work_root: str | None
 
 def upload_kpi_stream(spark: SparkSession, root: str, work_root: str | None = None) -> DataFrame:
     """Stream the uploads of `root`, recomputing monthly revenue per region
-    from the stored sales after every batch that replaced them."""
+    from the stored sales after every applied sales file."""
     work_root = work_root or new_work_dir(spark, "kpi-stream")
     upload_stream.run_upload_stream(spark, root, f"{work_root}/store", f"{work_root}/checkpoint",
                                     on_sales_applied=upload_stream.refresh_region_month_kpis)

@@ -136,6 +136,32 @@ def test_stream_restart_matches_batch(spark):
         assert _table(spark, f"{work}/store", name) == _table(spark, batch_out, name)
 
 
+def test_stream_applies_every_sales_file_in_upload_order_and_resumes_within_a_batch(spark):
+    root = _sf001()
+    work = tempfile.mkdtemp(prefix="stream-")
+    files = TB.read(spark, root, TB.UPLOAD_FILES)
+    sales = E.classify_files(spark, root).where("kind = 'sales'").select("file_id").join(files, "file_id").orderBy("uploaded_at", "file_id").limit(4)
+    ids = [r["file_id"] for r in sales.select("file_id").collect()]
+    first, later = files.where(F.col("file_id").isin(ids[0], *ids[2:])), files.where(F.col("file_id") == ids[1])
+    rows = TB.read(spark, root, TB.UPLOAD_ROWS)
+    expected = {i: _rows(cleaning.clean(files, rows, "sales").where(F.col("file_id") == i).drop("file_id", "row_no")) for i in ids}
+    seen = []
+
+    def refresh(session, store_root):
+        seen.append(_table(session, store_root, TB.SALES))
+        if len(seen) == 2:
+            raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        upload_stream.apply_batch(spark, first, 0, root, work, refresh)
+    upload_stream.apply_batch(spark, first, 0, root, work, refresh)
+    # The second file was stored but not marked, so it is applied again.
+    assert seen == [expected[i] for i in (ids[0], ids[2], ids[2], ids[3])]
+    upload_stream.apply_batch(spark, later, 1, root, work, refresh)
+    assert len(seen) == 4 and _table(spark, work, TB.SALES) == expected[ids[3]]
+    assert sorted(r["file_id"] for r in upload_stream.stream_report(spark, work).collect()) == sorted(ids)
+
+
 def test_store_counts_clear_and_seed(spark):
     root = _sf001()
     st = tempfile.mkdtemp(prefix="store-")

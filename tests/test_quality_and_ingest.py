@@ -162,6 +162,31 @@ def test_stream_applies_every_sales_file_in_upload_order_and_resumes_within_a_ba
     assert sorted(r["file_id"] for r in upload_stream.stream_report(spark, work).collect()) == sorted(ids)
 
 
+def _sales_uploads(spark, ids, empty=()):
+    """A folder with one sales sheet per id, made up for the test."""
+    import datetime as dt
+
+    root = tempfile.mkdtemp(prefix="uploads-")
+    header = ["order_id", "date", "quantity", "unit_price", "region"]
+    files = [(i, f"sales{i}.xlsx", dt.datetime(2024, 1, 1) + dt.timedelta(hours=i), "S", header, None) for i in ids]
+    rows = [(i, n, [f"A{n}", f"2024-0{n}-05", str(i), "10", "North"]) for i in ids if i not in empty for n in (1, 2)]
+    f, r = _files_rows(spark, files, rows)
+    TB.write(f, root, TB.UPLOAD_FILES)
+    TB.write(r, root, TB.UPLOAD_ROWS)
+    return root
+
+
+def test_stream_needs_no_jobs_of_its_own_for_each_file(spark):
+    def jobs(n):
+        root, work = _sales_uploads(spark, range(1, n + 1)), tempfile.mkdtemp(prefix="stream-")
+        before = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=0)
+        upload_stream.apply_batch(spark, TB.read(spark, root, TB.UPLOAD_FILES), 0, root, work)
+        assert [r["quantity"] for r in TB.read(spark, work, TB.SALES).collect()] == [n, n]
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before
+
+    assert jobs(40) < jobs(2) + 38
+
+
 def test_store_counts_clear_and_seed(spark):
     root = _sf001()
     st = tempfile.mkdtemp(prefix="store-")

@@ -180,13 +180,25 @@ def test_stream_needs_no_jobs_of_its_own_for_each_file(spark):
     def jobs(n):
         root, work = _sales_uploads(spark, range(1, n + 1)), tempfile.mkdtemp(prefix="stream-")
         before = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=0)
-        upload_stream.apply_batch(spark, TB.read(spark, root, TB.UPLOAD_FILES), 0, root, work)
-        assert [r["quantity"] for r in TB.read(spark, work, TB.SALES).collect()] == [n, n]
+        upload_stream.apply_batch(spark, TB.read(spark, root, TB.UPLOAD_FILES), 0, root, work, sales_figures={upload_stream.KPI: upload_stream.region_month_figures})
+        found = sorted((r["month"].month, r["revenue"], r["orders"], r["units"]) for r in upload_stream.region_month_kpis(spark, work).collect())
+        assert found == [(1, 10.0 * n, 1, float(n)), (2, 10.0 * n, 1, float(n))]
         return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before
 
     assert jobs(40) < jobs(2) + 38
 
 
+def test_stream_figures_follow_each_sales_file_even_without_rows(spark):
+    root, work, seen = _sales_uploads(spark, (1, 2, 3), empty=(2,)), tempfile.mkdtemp(prefix="stream-"), []
+
+    def look(session, store_root):
+        units = [r["units"] for r in upload_stream.region_month_kpis(session, store_root).collect()]
+        seen.append((TB.read(session, store_root, TB.SALES).count(), units))
+
+    upload_stream.run_upload_stream(spark, root, work, f"{work}/checkpoint", look, sales_figures={upload_stream.KPI: upload_stream.region_month_figures})
+    assert seen == [(2, [1.0, 1.0]), (0, []), (2, [3.0, 3.0])]
+
+
 def test_store_counts_clear_and_seed(spark):
     root = _sf001()
     st = tempfile.mkdtemp(prefix="store-")

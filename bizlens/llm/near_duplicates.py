@@ -14,13 +14,11 @@ one from the start.
 
 In small buckets all pairs are compared. In crowded ones everyone is compared
 with the bucket's most connected document, its centre, which links most edited
-copies of one text. For the rest, bands are too short to tell the alike from
-the merely related, so all documents of crowded buckets are sorted by their
-samples, `SORTINGS` times in other orders. The more alike two are, the longer
-they agree in an order, and the closer they come to lie. Everyone is held
-against the `NEIGHBOURS` next to it; of those that agree in enough samples, the
-best of every other class is compared. That makes a fixed number of looks for
-each document, however large its group is.
+copies of one text. Where that leaves several classes in a crowded bucket, all
+its documents are compared with those of the other classes, block by block. So
+any two documents that share a band end up in one class or have been compared,
+however large their bucket is. The work of that last step grows with the square
+of a bucket's size.
 """
 
 from __future__ import annotations
@@ -42,10 +40,10 @@ SIMILARITY = 0.8
 BANDS, ROWS = 14, 4
 RARE_ONE_IN = 100
 SMALL_BUCKET = 8
-SORTINGS, NEIGHBOURS = 32, 8
-# Of the samples, two documents of the least similarity agree in fewer about
-# once in two hundred times.
-LEAST_AGREEING = 37
+# Documents of a crowded bucket that are compared with those of another block.
+BLOCK = 128
+# Weights of shingles compared at a time.
+STEPS = 4096
 
 # Quantiles of the Gamma(2, 1) distribution for 16-bit uniform numbers.
 _grid = np.linspace(0, 20, 400_001)
@@ -142,21 +140,20 @@ def sample(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, known: Frequencies) -> DataFrame:
-    """(`doc_id`, `text_key`, `bands`, `samples`): a digest of the text, one
-    hash per band and one byte per sample; texts without words have no bands."""
+    """(`doc_id`, `text_key`, `bands`): a digest of the text and one hash per
+    band; texts without words have no bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = hashing.mix(np.arange(101, 101 + ROWS, dtype=np.uint64)) | np.uint64(1)
         for batch in batches:
-            keys, bands, short = [], [], []
+            keys, bands = [], []
             for body, shingles, weights in _weighted_sets(batch["text"], known):
                 keys.append(hashlib.blake2b(body, digest_size=16).digest())
                 samples = sample(shingles, weights).reshape(BANDS, ROWS)
-                short.append(samples.astype(np.uint8).tobytes())
                 bands.append(hashing.mix((samples * factors).sum(axis=1, dtype=np.uint64)).view(np.int64) if len(shingles) else [])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(short, pa.binary())], ["doc_id", "text_key", "bands", "samples"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "text_key", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, text_key binary, bands array<bigint>, samples binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, text_key binary, bands array<bigint>")
 
 
 def similarities(pairs: DataFrame, docs: DataFrame, known: Frequencies) -> DataFrame:
@@ -178,44 +175,65 @@ def similarities(pairs: DataFrame, docs: DataFrame, known: Frequencies) -> DataF
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint, similarity double")
 
 
-def neighbours(crowd: DataFrame) -> DataFrame:
-    """Pairs (`a`, `b`) of documents (`doc_id`, `samples`, `own`) that lie next
-    to each other in one of several orders of their samples, agree in enough of
-    them, and differ in `own`, their class so far."""
-    orders = np.array([np.random.default_rng(i).permutation(BANDS * ROWS) for i in range(SORTINGS)])
-
-    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = np.frombuffer(b"".join(batch["samples"].to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
-            for i, places in enumerate(orders):
-                keys = [bytes([i]) + r.tobytes() for r in rows[:, places]]
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), batch["doc_id"], batch["own"]], ["key", "doc_id", "own"])
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
-        for batch in batches:
-            keys = np.frombuffer(b"".join(batch["key"].to_pylist()), np.uint8).reshape(-1, BANDS * ROWS + 1)
-            rows = (keys, batch["doc_id"].to_numpy(), batch["own"].to_numpy())
-            keys, ids, own = rows if before is None else map(np.concatenate, zip(before, rows, strict=True))
-            met = []
-            for step in range(1, NEIGHBOURS + 1):
-                agreeing = (keys[step:] == keys[:-step]).sum(axis=1)
-                found = np.flatnonzero((agreeing > LEAST_AGREEING) & (keys[step:, 0] == keys[:-step, 0]) & (own[step:] != own[:-step]))
-                met.append(pd.DataFrame({"a": ids[found], "b": ids[found + step], "of_a": own[found], "of_b": own[found + step], "n": agreeing[found]}))
-            pairs = pd.concat(met)
-            # To link two classes, those that agree best are worth a look.
-            best = (pairs["n"] == pairs.groupby(["a", "of_b"])["n"].transform("max")) & (pairs["n"] == pairs.groupby(["b", "of_a"])["n"].transform("max"))
-            pair = np.sort(pairs.loc[best.to_numpy(), ["a", "b"]].to_numpy(np.int64), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in pair.T], ["a", "b"])
-            before = (keys[-NEIGHBOURS:], ids[-NEIGHBOURS:], own[-NEIGHBOURS:])
-
-    ordered = crowd.select("doc_id", "samples", "own").mapInArrow(order, "key binary, doc_id bigint, own bigint")
-    return ordered.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(meet, "a bigint, b bigint").distinct()
+def alike(sets: list[tuple[np.ndarray, np.ndarray]], own: np.ndarray, block: np.ndarray, least: float) -> np.ndarray:
+    """Pairs of weighted sets of at least the least similarity that differ in
+    `own`, their class: for each set, one of every other class. Sets of two
+    blocks are only compared across them."""
+    apart = np.triu(own[:, None] != own[None, :])
+    if block.min() != block.max():
+        apart &= block[:, None] != block[None, :]
+    totals = np.array([w.sum() for _, w in sets])
+    row = np.repeat(np.arange(len(sets)), [len(s) for s, _ in sets])
+    _, column, holders = np.unique(np.concatenate([s for s, _ in sets]), return_inverse=True, return_counts=True)
+    weight = np.round(np.concatenate([w for _, w in sets]), 9)
+    order = np.lexsort((weight, column))
+    order = order[holders[column[order]] > 1]
+    row, column, weight = row[order], column[order], weight[order]
+    common = np.zeros(apart.shape)
+    if len(row):
+        # The lesser of two weights is the sum of the steps that both reach, so
+        # a product of matrices adds up what every two sets have in common.
+        other = np.append(True, column[1:] != column[:-1])
+        new = other | np.append(True, weight[1:] != weight[:-1])
+        step = np.cumsum(new) - 1
+        height = weight[new] - np.where(other[new], 0, np.append(0, weight[new][:-1]))
+        reached = step - step[other][np.cumsum(other) - 1] + 1
+        row = np.repeat(row, reached)
+        step = np.repeat(step + 1 - np.cumsum(reached), reached) + np.arange(len(row))
+        for first in range(0, len(height), STEPS):
+            part = (step >= first) & (step < first + STEPS)
+            dense = np.zeros((len(sets), STEPS))
+            dense[row[part], step[part] - first] = np.sqrt(height[step[part]])
+            common += dense @ dense.T
+    a, b = np.nonzero(apart & (common > 0) & (common >= (least - 1e-9) * (totals[:, None] + totals[None, :] - common)))
+    one = np.unique(np.column_stack([a, own[b]]), axis=0, return_index=True)[1]
+    return np.column_stack([a[one], b[one]])
+
+
+def apart_in_crowds(members: DataFrame, docs: DataFrame, known: Frequencies, least: float) -> DataFrame:
+    """Links (`a`, `b`) between the classes that meet in a bucket of `members`
+    (`bucket`, `doc_id`, `n`, the bucket's size, and `own`, the class)."""
+    mixed = members.groupBy("bucket").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("held"), F.count(F.lit(1)).alias("size"))
+    # Buckets with the same documents are looked at once.
+    mixed = mixed.where("low < high").dropDuplicates(["held", "size"]).select("bucket")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    block = F.pmod(F.xxhash64("doc_id", F.lit(1)), blocks).cast("int")
+    dealt = members.join(mixed, "bucket").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = stored(dealt.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "doc_id", "own"), "mixed-buckets")
+    texts = join_found(docs.select("doc_id", "text"), stored(dealt.select("doc_id").distinct(), "mixed"), ["doc_id"], "left_semi").dropDuplicates(["doc_id"])
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids = table["doc_id"].to_numpy()
+        sets = [(s, w) for _, s, w in _weighted_sets(table["text"].cast(pa.large_string()).combine_chunks(), known)]
+        found = alike(sets, table["own"].to_numpy(), table["block"].to_numpy(), least)
+        return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
+
+    return dealt.join(texts, "doc_id").groupBy("bucket", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
 def _linked(texts: DataFrame, docs: DataFrame, known: Frequencies, least: float) -> DataFrame:
     """(`doc_id`, `class_id`) of the documents linked by pairs of at least the
-    least similarity among `texts` (`doc_id`, `bands`, `samples`)."""
+    least similarity among `texts` (`doc_id`, `bands`)."""
     members = texts.select("doc_id", F.posexplode("bands").alias("band", "value")).select(F.xxhash64("band", "value").alias("bucket"), "doc_id")
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(members.join(sizes, "bucket"), "bucket-members")
@@ -230,9 +248,8 @@ def _linked(texts: DataFrame, docs: DataFrame, known: Frequencies, least: float)
     compared = stored(similarities(stored(pairs.union(large).distinct(), "pairs"), docs, known).where(F.col("similarity") >= least), "similarities")
     found = connected(compared)
 
-    crowd = texts.join(crowded.select("doc_id").distinct(), "doc_id").join(found, "doc_id", "left")
-    near = stored(neighbours(crowd.withColumn("own", F.coalesce("class_id", "doc_id"))), "neighbours")
-    links = stored(similarities(near, docs, known).where(F.col("similarity") >= least).select("a", "b"), "neighbour-links")
+    rest = members.where(F.col("n") > SMALL_BUCKET).join(found, "doc_id", "left").withColumn("own", F.coalesce("class_id", "doc_id"))
+    links = stored(apart_in_crowds(rest, docs, known, least), "crowd-links")
     return found if links.isEmpty() else connected(found.toDF("a", "b").union(links))
 
 
@@ -265,7 +282,7 @@ def classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     first = stored(sketches.groupBy("text_key").agg(F.min("doc_id").alias("first_id")), "texts")
     distinct = sketches.join(first, "text_key").where("doc_id = first_id").dropDuplicates(["doc_id"])
     rows = sketches.select("doc_id", "text_key").join(first, "text_key").select("doc_id", "first_id")
-    found = _linked(distinct.select("doc_id", "bands", "samples"), docs, known, least).toDF("first_id", "class_id")
+    found = _linked(distinct.select("doc_id", "bands"), docs, known, least).toDF("first_id", "class_id")
     return rows.join(found, "first_id", "left").select("doc_id", F.coalesce("class_id", "first_id").alias("class_id"))
 
 

@@ -187,6 +187,26 @@ def weighted_jaccard(texts, known):
                 yield a, b
 
 
+def test_no_alike_pair_is_lost_in_a_crowd(spark):
+    # Copies of one text with a single edit each, and for each of them one text
+    # that is just alike to it and to no other.
+    r, base = random.Random(11), prose(21, 2000).split()
+    copies, far = [], []
+    for i in range(60):
+        copies.append(list(base))
+        copies[i][i % 44 * 45 + 40] = f"copy{i}"
+        far.append([f"far{i}", *copies[i][1:]])
+        for k in range(44):
+            far[i][k * 45 + r.randrange(10, 30)] = f"far{i}x{k}"
+    texts = [" ".join(words) for words in [base, *copies, *far]]
+    weights = dict.fromkeys(" ".join(texts).split(), 1.0)
+    assert all(list(weighted_jaccard([texts[i], texts[i + 60]], weights)) for i in range(1, 61))
+    assert not any(list(weighted_jaccard([texts[0], text], weights)) for text in texts[61:])
+    others = [f"other{i}" for i in range(13_000)]
+    found = near_duplicates.classes(spark.createDataFrame(list(enumerate(texts + others)), "doc_id bigint, text string"))
+    assert [row["doc_id"] for row in found.where("doc_id <= 120 and class_id != 0").collect()] == []
+
+
 def test_pairs_are_found_among_many_related_texts(spark):
     # Edited copies of one text, most of them too far apart to be alike, and
     # for every fourth a copy that is like that one only.

@@ -10,10 +10,10 @@ To spread that over a cluster, each string is filed under its anchor, the
 `ANCHOR`-byte substring with the least hash. Equal strings have equal anchors
 wherever they stand, so neighbouring strings with one anchor travel as a
 single segment, and segments meet all others they can share a string with.
-Segments whose anchor occurs in one document only are left out, and equal
-segments are merged before the shuffle; one that is then alone under its
-anchor has nothing to be compared with. Stored tables serve as the external
-files between the steps.
+Segments whose anchor occurs in one document only are left out. Equal segments
+are merged, and those that have too little in common with any other under their
+anchor are not compared. Stored tables serve as the external files between the
+steps.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,12 @@ from bizlens.session import ship_package
 
 LENGTH = 50
 ANCHOR = 16
+# Anchors are counted in slices by their last bits, with 32 further bits.
+SLICE_BITS = 10
+SLICES = 1 << SLICE_BITS
+ANCHOR_BITS = SLICE_BITS + 32
+CHUNK_BYTES = 1 << 18
+MERGED_ROWS = 200_000
 GROUP_SEGMENTS = 60_000
 BATCH_SEGMENTS = 5000
 # Anchors with more distinct segments are resolved string by string.
@@ -39,27 +46,44 @@ LARGE_ANCHOR = 20_000
 _PLACES = "array<struct<begin:bigint,end:bigint>>"
 
 
-def _segments(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text index, anchor hash, first string and number of strings of every
-    segment; strings never cross texts."""
-    n = len(raw) - LENGTH + 1
-    if n <= 0:
-        return (np.empty(0, np.int64),) * 4
-    grams = np.zeros(len(raw) - ANCHOR + 1, np.uint64)
-    bytes8 = raw.astype(np.uint64) + np.uint64(1)
-    # Horner's rule over the anchor's bytes, by doubling the covered length.
-    step, part, done = 1, bytes8, 0
+def _grams(raw: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all substrings of `size` bytes."""
+    grams = np.zeros(max(0, len(raw) - size + 1), np.uint64)
+    # Horner's rule over the bytes, by doubling the covered length.
+    step, part, done = 1, raw.astype(np.uint64) + np.uint64(1), 0
     scale = 0x9E3779B97F4A7C15
-    while True:
-        if ANCHOR & step:
+    while len(grams):
+        if size & step:
             grams = grams * np.uint64(scale) + part[done : done + len(grams)]
             done += step
-        if step * 2 > ANCHOR:
+        if step * 2 > size:
             break
         part = part[:-step] * np.uint64(scale) + part[step:]
         scale = scale * scale % (1 << 64)
         step *= 2
-    low, width = hashing.mix(grams), 1
+    return hashing.mix(grams)
+
+
+def _shared(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Whether each key stands with two owners or more."""
+    order = np.argsort(keys)
+    keys, owners = keys[order], owners[order]
+    same = keys[1:] == keys[:-1]
+    run = np.append(0, np.cumsum(~same))
+    several = np.zeros(run[-1] + 1, bool)
+    several[run[1:][same & (owners[1:] != owners[:-1])]] = True
+    found = np.empty(len(keys), bool)
+    found[order] = several[run]
+    return found
+
+
+def _segments(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text index, anchor hash, first string and number of strings of every
+    segment; strings never cross texts."""
+    n = len(raw) - LENGTH + 1
+    if n <= 0:
+        return (np.empty(0, np.int64),) * 4
+    low, width = _grams(raw, ANCHOR), 1
     strings = LENGTH - ANCHOR + 1
     while width * 2 <= strings:
         low = np.minimum(low[:-width], low[width:])
@@ -86,50 +110,84 @@ def _segments(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return text, low[begin].view(np.int64), begin, np.minimum(stop - begin, strings)
 
 
-def anchors(docs: DataFrame) -> DataFrame:
-    """(`anchor`, `doc_id`) of every segment."""
+def _lists(order: np.ndarray, sizes: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """Columns of lists of the given sizes, filled in the given order."""
+    offsets = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+    return [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in columns]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def shared_anchors(docs: DataFrame) -> DataFrame:
+    """(`doc_id`, `anchors`): those anchors of a document that another one
+    holds as well, as `ANCHOR_BITS` bits. Two anchors that agree in these by
+    chance only cost a comparison."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, offsets = hashing.text_bytes(batch["text"])
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            for a, b in hashing.chunks(offsets):
+            ids, found = batch["doc_id"].to_numpy(), []
+            for a, b in hashing.chunks(offsets, CHUNK_BYTES):
                 part = offsets[a : b + 1]
                 text, anchor, _, _ = _segments(raw[part[0] : part[-1]], part - part[0])
-                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(ids[a:b][text].astype(np.int64))], ["anchor", "doc_id"])
+                found.append((anchor, ids[a:b][text]))
+            if not sum(len(anchor) for anchor, _ in found):
+                continue
+            anchor, owner = (np.concatenate(c) for c in zip(*found, strict=True))
+            piece = (anchor & (SLICES - 1)).astype(np.uint16)
+            sizes = np.bincount(piece, minlength=SLICES)
+            rest = (anchor >> SLICE_BITS).astype(np.int32)
+            held = np.flatnonzero(sizes)
+            columns = _lists(np.argsort(piece, kind="stable"), sizes[held], rest, owner)
+            yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), *columns], ["slice", "rest", "owner"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "anchor bigint, doc_id bigint")
+    def shared(table: pa.Table) -> pa.Table:
+        rest, owner = (pa.chunked_array([c.flatten() for c in table[name].chunks]).to_numpy() for name in ("rest", "owner"))
+        kept = _shared(rest, owner)
+        anchor = rest[kept].view(np.uint32).astype(np.int64) << SLICE_BITS | table["slice"][0].as_py()
+        return pa.table({"doc_id": owner[kept], "anchor": anchor})
+
+    dealt = docs.mapInArrow(deal, "slice int, rest array<int>, owner array<bigint>")
+    found = dealt.groupBy("slice").applyInArrow(shared, "doc_id bigint, anchor bigint")
+    return found.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
 
 
 def shared_segments(docs: DataFrame) -> DataFrame:
-    """(`anchor`, `segment`, `doc_id`, `start`) of the segments whose anchor
-    occurs in two documents or more."""
-    dealt = anchors(docs).repartition("anchor")
-    shared = dealt.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
-    wanted = dealt.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    """(`anchor`, `segment`, `owners`, `starts`) of the segments whose anchor
+    occurs in two documents or more, with the documents that hold them and the
+    places there. Equal segments of nearby rows are one row."""
+
+    def merge(found: list[tuple]) -> pa.RecordBatch:
+        anchor, owner, start = (np.concatenate([f[k] for f in found]) for k in range(3))
+        distinct = pa.array([segment for f in found for segment in f[3]], pa.binary()).dictionary_encode()
+        code = distinct.indices.to_numpy()
+        order, sizes = np.argsort(code, kind="stable"), np.bincount(code, minlength=len(distinct.dictionary))
+        first = order[np.cumsum(sizes) - sizes]
+        return pa.RecordBatch.from_arrays([pa.array(anchor[first]), distinct.dictionary, *_lists(order, sizes, owner, start)], ["anchor", "segment", "owners", "starts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, rows = [], 0
         for batch in batches:
             raw, offsets = hashing.text_bytes(batch["text"])
-            rows: tuple[list, ...] = ([], [], [], [])
-            for k, (doc_id, kept) in enumerate(zip(batch["doc_id"].to_pylist(), batch["anchors"], strict=True)):
-                body = raw[offsets[k] : offsets[k + 1]]
-                _, anchor, begin, n = _segments(body, np.array([0, len(body)]))
-                chosen = np.isin(anchor, kept.values.to_numpy())
+            ids = batch["doc_id"].to_numpy()
+            for a, b in hashing.chunks(offsets, CHUNK_BYTES):
+                part = offsets[a : b + 1]
+                body = raw[part[0] : part[-1]]
+                text, anchor, begin, n = _segments(body, part - part[0])
+                kept = batch["anchors"].slice(a, b - a)
+                owner = np.repeat(np.arange(b - a), kept.value_lengths().to_numpy())
+                wanted = kept.flatten().to_numpy() | owner << ANCHOR_BITS
+                chosen = np.isin(anchor & ((1 << ANCHOR_BITS) - 1) | text << ANCHOR_BITS, wanted)
+                text, anchor, begin, n = (x[chosen] for x in (text, anchor, begin, n))
                 data = body.tobytes()
-                for column, values in zip(rows, (anchor[chosen].tolist(), [data[s : s + c + LENGTH - 1] for s, c in zip(begin[chosen].tolist(), n[chosen].tolist(), strict=True)], [doc_id] * int(chosen.sum()), begin[chosen].tolist()), strict=True):
-                    column.extend(values)
-                if len(rows[0]) > 50_000:
-                    yield _rows(rows)
-                    rows = ([], [], [], [])
-            yield _rows(rows)
-
-    return docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(run, "anchor bigint, segment binary, doc_id bigint, start bigint")
-
+                segments = [data[s:e] for s, e in zip(begin.tolist(), (begin + n + LENGTH - 1).tolist(), strict=True)]
+                found.append((anchor, ids[a:b][text], begin - (part - part[0])[text], segments))
+                rows += len(segments)
+                if rows > MERGED_ROWS:
+                    yield merge(found)
+                    found, rows = [], 0
+        if rows:
+            yield merge(found)
 
-def _rows(rows: tuple[list, ...]) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64())
-    return pa.RecordBatch.from_arrays([pa.array(r, t) for r, t in zip(rows, kinds, strict=True)], ["anchor", "segment", "doc_id", "start"])
+    return docs.join(shared_anchors(docs), "doc_id").select("doc_id", "text", "anchors").mapInArrow(run, "anchor bigint, segment binary, owners array<bigint>, starts array<bigint>")
 
 
 def collection_bwt(texts: list[bytes], depth: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -206,57 +264,105 @@ def earliest(texts: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
     heads = np.flatnonzero(prefix < LENGTH)
     group = np.cumsum(prefix < LENGTH) - 1
     least = np.minimum.reduceat(low, heads)
-    return [least[group[rows[np.arange(s, LENGTH - 1, -1), k]]] for k, s in enumerate(sizes.tolist())]
+    strings = sizes - LENGTH + 1
+    ends = np.cumsum(strings)
+    text = np.repeat(np.arange(n), strings)
+    found = least[group[rows[(sizes + ends - strings)[text] - np.arange(ends[-1]), text]]]
+    return [found[a:b] for a, b in zip((ends - strings).tolist(), ends.tolist(), strict=True)]
 
 
-def first_holders(segments: DataFrame) -> DataFrame:
-    """(`anchor`, `key`, `runs`): for each distinct segment, the least
-    document id of its strings as runs (`at`, `low`)."""
-    distinct = stored(segments.groupBy("anchor", "segment").agg(F.min("doc_id").alias("low")), "segments")
-    sizes = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
-    large = stored(sizes.where(F.col("n") > LARGE_ANCHOR).select("anchor"), "large-anchors")
-    groups = max(1, round(distinct.count() / GROUP_SEGMENTS))
-
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("anchor", "ascending"), ("segment", "ascending")])
-        anchor, low = table["anchor"].to_numpy(), table["low"].to_numpy()
-        heads = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
-        sizes = np.diff(np.append(heads, len(anchor)))
-        runs = [[{"at": 0, "low": n}] for n in low.tolist()]
-        several = np.flatnonzero(np.repeat(sizes > 1, sizes))
-        # Batches end between anchors.
-        ends, begin = np.cumsum(sizes[sizes > 1]).tolist(), 0
-        for end, after in zip(ends, [*ends[1:], None], strict=True):
-            if after is not None and after - begin <= BATCH_SEGMENTS:
-                continue
-            rows = several[begin:end]
-            for row, holders in zip(rows.tolist(), earliest(table["segment"].take(rows).to_pylist(), low[rows]), strict=True):
-                at = np.flatnonzero(np.append(True, holders[1:] != holders[:-1]))
-                runs[row] = [{"at": a, "low": b} for a, b in zip(at.tolist(), holders[at].tolist(), strict=True)]
-            begin = end
-        return pa.table({"anchor": table["anchor"], "segment": table["segment"], "runs": pa.array(runs, pa.list_(pa.struct([("at", pa.int64()), ("low", pa.int64())])))})
-
-    plain = join_found(distinct, large, ["anchor"], "left_anti").withColumn("_group", F.pmod("anchor", F.lit(groups)))
-    found = plain.groupBy("_group").applyInArrow(run, "anchor bigint, segment binary, runs array<struct<at:bigint,low:bigint>>")
-    at = F.sequence(F.lit(0), F.octet_length("segment") - LENGTH)
-    strings = join_found(distinct, large, ["anchor"]).select("anchor", "segment", "low", F.explode(at).alias("at")).withColumn("string", F.substring("segment", F.col("at") + 1, F.lit(LENGTH)))
-    least = strings.groupBy("string").agg(F.min("low").alias("low"))
-    rest = strings.drop("low").join(least, "string").groupBy("anchor", "segment").agg(F.sort_array(F.collect_list(F.struct(F.col("at").cast("long").alias("at"), "low"))).alias("runs"))
-    return found.union(rest).select("anchor", F.xxhash64("segment").alias("key"), "runs")
+def _comparable(texts: pa.Array, anchor: np.ndarray) -> np.ndarray:
+    """Whether distinct segments can share a string with another one.
+
+    A string holds its anchor and, on one side of it at least, half of its
+    other bytes; both segments then hold these too.
+    """
+    _, offsets, data = texts.cast(pa.large_binary()).buffers()
+    offsets = np.frombuffer(offsets, np.int64)[: len(texts) + 1]
+    raw = np.frombuffer(data, np.uint8)[: offsets[-1]]
+    grams = _grams(raw, ANCHOR).view(np.int64)
+    text = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    place = np.flatnonzero(grams == anchor[text[: len(grams)]])
+    size = ANCHOR + (LENGTH - ANCHOR) // 2
+    text, begin = np.tile(text[place], 2), np.append(place + ANCHOR - size, place)
+    inside = (begin >= offsets[text]) & (begin + size <= offsets[text + 1])
+    text, begin = text[inside], begin[inside]
+    found = np.zeros(len(texts), bool)
+    found[text[_shared(_grams(raw, size)[begin], text)]] = True
+    return found
+
+
+def _runs(texts: pa.Array, anchor: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings with one least document id, in distinct segments held
+    by `low` first: index of the segment, first string, end and that id."""
+    comparable = np.flatnonzero(_shared(anchor, np.arange(len(anchor))))
+    comparable = comparable[_comparable(texts.take(pa.array(comparable)), anchor[comparable])]
+    comparable = comparable[np.argsort(anchor[comparable], kind="stable")]
+    alone = np.delete(np.arange(len(anchor)), comparable)
+    strings = pc.binary_length(texts).to_numpy().astype(np.int64) - LENGTH + 1
+    found = [(alone, np.zeros(len(alone), np.int64), strings[alone], low[alone])]
+    # Batches end between anchors.
+    ends, begin = (np.flatnonzero(np.diff(anchor[comparable])) + 1).tolist(), 0
+    ends += [len(comparable)] * (len(comparable) > 0)
+    for end, after in zip(ends, [*ends[1:], None], strict=True):
+        if after is not None and after - begin <= BATCH_SEGMENTS:
+            continue
+        rows = comparable[begin:end]
+        least = np.concatenate(earliest(texts.take(pa.array(rows)).to_pylist(), low[rows]))
+        n = strings[rows]
+        first = np.cumsum(n) - n
+        new = np.append(True, least[1:] != least[:-1])
+        new[first] = True
+        at = np.flatnonzero(new)
+        row = np.searchsorted(first, at, "right") - 1
+        found.append((rows[row], at - first[row], np.append(at[1:], len(least)) - first[row], least[at]))
+        begin = end
+    return tuple(np.concatenate(c) for c in zip(*found, strict=True))
+
+
+def _repeats(table: pa.Table) -> pa.Table:
+    """(`doc_id`, `begin`, `end`) of the strings that a document with a
+    smaller id holds too, from all segments with some anchors."""
+    distinct = table["segment"].combine_chunks().dictionary_encode()
+    code = distinct.indices.to_numpy()
+    anchor = np.empty(len(distinct.dictionary), np.int64)
+    anchor[code] = table["anchor"].to_numpy()
+    owners = table["owners"].combine_chunks()
+    code = np.repeat(code, owners.value_lengths().to_numpy())
+    order = np.argsort(code, kind="stable")
+    code, owner, start = code[order], owners.flatten().to_numpy()[order], table["starts"].combine_chunks().flatten().to_numpy()[order]
+    low = np.minimum.reduceat(owner, np.flatnonzero(np.append(True, code[1:] != code[:-1])))
+    segment, at, end, least = _runs(distinct.dictionary, anchor, low)
+    order = np.argsort(segment, kind="stable")
+    runs = np.bincount(segment, minlength=len(anchor))
+    # Every owner of a segment meets each of its runs.
+    each = runs[code]
+    owner, start = np.repeat(owner, each), np.repeat(start, each)
+    run = order[np.repeat((np.cumsum(runs) - runs)[code] - np.cumsum(each) + each, each) + np.arange(len(owner))]
+    later = least[run] < owner
+    run, owner, start = run[later], owner[later], start[later]
+    return pa.table({"doc_id": owner, "begin": start + at[run], "end": start + end[run] + LENGTH - 1})
 
 
 def repeated_places(docs: DataFrame) -> DataFrame:
     """(`doc_id`, `places`): the byte ranges of a document that repeat one
     with a smaller id; documents without any are absent. Ranges may overlap."""
-    segments = stored(shared_segments(docs), "shared-segments")
-    holders = first_holders(segments)
-    rows = segments.select("anchor", F.xxhash64("segment").alias("key"), "doc_id", "start", (F.octet_length("segment") - LENGTH + 1).cast("long").alias("n"))
-    later = lambda runs, k: F.coalesce(F.get(runs, k + 1)["at"], F.col("n"))
-    ranges = F.transform("runs", lambda r, k: F.struct(
-        (F.col("start") + r["at"]).alias("begin"), (F.col("start") + later(F.col("runs"), k) + LENGTH - 1).alias("end"), r["low"].alias("low")
-    ))
-    found = rows.join(holders, ["anchor", "key"]).select("doc_id", F.explode(F.filter(ranges, lambda r: r["low"] < F.col("doc_id"))).alias("r"))
-    return found.groupBy("doc_id").agg(F.collect_set(F.struct("r.begin", "r.end")).alias("places"))
+    known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    segments = stored(shared_segments(known), "shared-segments")
+    crowded = stored(segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LARGE_ANCHOR).select("anchor"), "crowded-anchors")
+    sizes = join_found(segments, crowded, ["anchor"]).groupBy("anchor").agg(F.count_distinct("segment").alias("n"))
+    large = stored(sizes.where(F.col("n") > LARGE_ANCHOR).select("anchor"), "large-anchors")
+    groups = max(1, round(segments.count() / GROUP_SEGMENTS))
+    plain = join_found(segments, large, ["anchor"], "left_anti").withColumn("_group", F.pmod("anchor", F.lit(groups)))
+    found = plain.groupBy("_group").applyInArrow(_repeats, "doc_id bigint, begin bigint, end bigint")
+
+    at = F.sequence(F.lit(0), F.octet_length("segment") - LENGTH)
+    strings = join_found(segments, large, ["anchor"]).select("segment", "owners", "starts", F.explode(at).alias("at")).withColumn("string", F.substring("segment", F.col("at") + 1, F.lit(LENGTH)))
+    least = strings.groupBy("string").agg(F.min(F.array_min("owners")).alias("low"))
+    held = strings.join(least, "string").select("low", "at", F.explode(F.arrays_zip("owners", "starts")).alias("held")).where("low < held.owners")
+    begin = F.col("held.starts") + F.col("at")
+    rest = held.select(F.col("held.owners").alias("doc_id"), begin.alias("begin"), (begin + LENGTH).alias("end"))
+    return found.union(rest).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("places"))
 
 
 def merged(places: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,6 +127,29 @@ def test_removed_passages_match_a_plain_search(docs, texts, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_crowded_anchors_give_the_same_passages(docs, monkeypatch):
+    expected = sorted(repeated_passages.remove_repeats(docs).collect())
+    monkeypatch.setattr(repeated_passages, "LARGE_ANCHOR", 0)
+    assert sorted(repeated_passages.remove_repeats(docs).collect()) == expected
+
+
+def test_copies_share_one_row_of_every_segment(spark):
+    text = prose(6, 200)
+    copies = spark.createDataFrame([(i, text) for i in range(40)], "doc_id bigint, text string").coalesce(1)
+    rows = repeated_passages.shared_segments(copies).collect()
+    assert len({bytes(r["segment"]) for r in rows}) == len(rows)
+    assert all(sorted(r["owners"]) == list(range(40)) for r in rows)
+    assert all(text.encode()[a:].startswith(r["segment"]) for r in rows for a in r["starts"])
+
+
+def test_only_segments_with_a_common_side_are_compared():
+    anchor = b"0123456789abcdef"
+    left, right = b"l" * 17, b"r" * 17
+    parts = [b"a" * 17 + left + anchor + b"b" * 17, b"c" * 17 + left + anchor + b"d" * 17, b"e" * 20 + anchor + right, b"f" * 20 + anchor + right, b"g" * 20 + anchor + b"h" * 20]
+    key = repeated_passages._grams(np.frombuffer(anchor, np.uint8), 16).view(np.int64)
+    assert repeated_passages._comparable(pa.array(parts, pa.binary()), np.repeat(key, 5)).tolist() == [True] * 4 + [False]
+
+
 def test_earliest_holder_of_every_string():
     r = random.Random(3)
     base = bytes(r.choice(b"ab") for _ in range(150))
